@@ -12,14 +12,16 @@ import duckdb
 TABLES = ["market_history", "market_stage", "bronze_envelopes", "fetch_attempts", "dag_runs", "lake_smoke"]
 
 
-def duck_rows(sql: str, folder: str) -> list[tuple]:
+def duck_result(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
 
 
 def _norm(v):
@@ -65,8 +67,8 @@ def assert_same_rows(spark_df, sql: str, folder: str, ignore: tuple[str, ...] =
     """Multiset equality of rows, floats to a relative 1e-9; ``ignore`` names columns not compared."""
     cols = [c for c in spark_df.columns if c not in ignore]
     got = normalized(spark_df.select(*cols).collect())
-    con_rows = duck_rows(sql, folder)
-    names = list(spark_df.columns)
+    names, con_rows = duck_result(sql, folder)
+    assert set(cols) <= set(names), f"columns {cols} not all in {names}"
     idx = [names.index(c) for c in cols]
     want = normalized([tuple(r[i] for i in idx) for r in con_rows])
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
