@@ -67,7 +67,8 @@ def split_hot_keys(
 
     Ranges follow the ordering direction, so range 0 holds a key's first rows.
     Rows equal in ``order_col`` always share a range.  Returns the tagged frame
-    and the number of ``(key, _part)`` groups, used to size later joins.
+    and the number of ``(key, _part)`` groups, used to size later joins, or
+    ``None`` in place of the count when no key is hot and nothing was split.
     """
     hot_rows = hot_rows or DEFAULT_HOT_ROWS
     keys = list(keys)
@@ -79,7 +80,7 @@ def split_hot_keys(
     ).first()
     n_keys, n_hot, max_hot = summary["n_keys"], summary["n_hot"], summary["max_hot"]
     if not n_hot:
-        return df.withColumn("_part", F.lit(0)), n_keys
+        return df.withColumn("_part", F.lit(0)), None
     parts = min(MAX_PARTS, math.ceil(max_hot / hot_rows))
     fractions = [i / parts for i in range(1, parts)]
     hot = counts.filter(F.col("count") > hot_rows).select(*keys)
@@ -118,6 +119,9 @@ def number_rows(
     """
     keys = list(keys)
     tagged, groups = split_hot_keys(df, keys, order_col, ascending, hot_rows)
+    if groups is None:
+        plain = Window.partitionBy(*keys).orderBy(_order_expr(order_col, ascending))
+        return tagged.withColumn(out, F.row_number().over(plain)).drop("_part")
     w = Window.partitionBy(*keys, "_part").orderBy(_order_expr(order_col, ascending))
     local = tagged.withColumn("_local", F.row_number().over(w))
     sizes = tagged.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -146,6 +150,12 @@ def with_previous(
     keys = list(keys)
     columns = list(columns)
     tagged, groups = split_hot_keys(df, keys, order_col, ascending, hot_rows)
+    if groups is None:
+        plain = Window.partitionBy(*keys).orderBy(_order_expr(order_col, ascending))
+        out = tagged.drop("_part").withColumn("has_previous", F.row_number().over(plain) > 1)
+        for c in columns:
+            out = out.withColumn(f"{prefix}{c}", F.lag(c).over(plain))
+        return out
     w = Window.partitionBy(*keys, "_part").orderBy(_order_expr(order_col, ascending))
     cur = tagged.withColumn("_first_in_part", F.row_number().over(w) == 1)
     for c in columns:

@@ -40,3 +40,24 @@ TIE_FREE = [c for c in CASES if c[0] not in ("symbol_name_history", "snapshot_ch
 @pytest.mark.parametrize("name,sql", TIE_FREE, ids=[c[0] for c in TIE_FREE])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, sql):
     assert_same_rows(getattr(hj, name)(spark, odd_dir), sql, odd_dir)
+
+
+def _same(a, b):
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_change_feed_with_split_hot_keys(spark, small_dir):
+    # A tiny hot threshold sends every asset through the range-splitting path.
+    from marketflow.operators import history as ops
+    from marketflow.sources import tables
+
+    h = tables.read_table(spark, small_dir, "market_history")
+    _same(ops.change_feed(h, hot_rows=20), ops.change_feed(h))
+
+
+def test_symbol_versions_with_split_hot_keys(spark, small_dir):
+    from marketflow.operators import history as ops
+    from marketflow.sources import tables
+
+    h = tables.read_table(spark, small_dir, "market_history")
+    _same(ops.symbol_name_versions(h, hot_rows=20), ops.symbol_name_versions(h))
