@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.timefmt import calendar_date
 from marketflow.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_DDL
-from marketflow.session import fresh_dir, work_root
+from marketflow.session import fresh_dir, remove_own_dir, work_root
 
 DAY_COLUMN = "ingestion_date"
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -127,20 +127,23 @@ def read_days(spark: SparkSession, path: str, days: DataFrame) -> DataFrame:
 def overwrite_days(df: DataFrame, path: str) -> None:
     """Replace exactly the day partitions present in ``df`` (which carries ``ingestion_date``).
 
-    ``df`` may read from ``path`` itself: it is checkpointed first, so the
-    overwrite never deletes files that the new content still depends on.
+    ``df`` may read from ``path`` itself, so it is first written to a scratch
+    table in the shared work folder; the overwrite then reads that table and
+    never deletes files the new content still depends on.  The scratch table
+    is removed afterwards.
     """
     spark = df.sparkSession
-    work_root(spark)
-    frozen = df.checkpoint(eager=True)
+    scratch = fresh_dir(spark, "scratch")
+    df.select(*SNAPSHOT_COLUMNS, DAY_COLUMN).write.mode("overwrite").parquet(scratch)
+    frozen = spark.read.schema(f"{SNAPSHOT_DDL}, {DAY_COLUMN} DATE").parquet(scratch)
     (
-        frozen.select(*SNAPSHOT_COLUMNS, DAY_COLUMN)
-        .hint("rebalance", DAY_COLUMN)
+        frozen.hint("rebalance", DAY_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY_COLUMN)
         .parquet(path)
     )
+    remove_own_dir(spark, scratch)
 
 
 def append_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
