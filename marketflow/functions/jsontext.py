@@ -85,3 +85,12 @@ def missing_keys(obj, required) -> Column:
     """Required keys absent from a map, in the order given; an explicit null is present."""
     m = _col(obj)
     return F.filter(F.array(*[F.lit(k) for k in required]), lambda k: ~F.map_contains_key(m, k))
+
+
+def payload_text(assets) -> Column:
+    """Encode structured asset objects as a JSON payload, keeping null fields.
+
+    ``to_json`` drops null fields by default, which would turn an explicit
+    null into a missing key and fail the batch later.
+    """
+    return F.to_json(_col(assets), {"ignoreNullFields": "false"})

@@ -150,3 +150,132 @@ SELECT object_key, ts AS ingestion_ts, pages, bad_pages, CAST(bronze_assets AS B
        CASE WHEN coalesce(h.n, 0) = 0 THEN 'missing' WHEN h.n = bronze_assets THEN 'match' ELSE 'differs' END AS status
 FROM p LEFT JOIN h ON h.ingestion_ts = p.ts
 """
+
+_REQUIRED = ["id", "symbol", "name", "current_price", "market_cap", "total_volume"]
+_MEASURES = ["current_price", "market_cap", "total_volume"]
+_NUM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _bad_measure(m: str) -> str:
+    t = f"json_type(v, '$.{m}')"
+    s = f"trim(json_extract_string(v, '$.{m}'))"
+    return (f"(CASE WHEN {t} IS NULL OR {t} IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT') THEN false "
+            f"WHEN {t} = 'VARCHAR' THEN NOT (regexp_matches({s}, '{_NUM}') OR lower({s}) = 'nan') ELSE true END)")
+
+
+def _measure(m: str) -> str:
+    t = f"json_type(v, '$.{m}')"
+    s = f"trim(json_extract_string(v, '$.{m}'))"
+    d = f"CAST(json_extract(v, '$.{m}') AS DOUBLE)"
+    return (f"CASE WHEN {t} = 'VARCHAR' THEN CASE WHEN lower({s}) = 'nan' THEN NULL ELSE CAST({s} AS DOUBLE) END "
+            f"WHEN {t} IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CASE WHEN isnan({d}) THEN NULL ELSE {d} END END "
+            f"AS {m}")
+
+
+_MISSING = "list_filter([" + ", ".join(f"'{k}'" for k in _REQUIRED) + "], lambda k: NOT coalesce(json_exists(v, '$.' || k), false))"
+
+# Pages and their elements: distinct envelopes, JSON validity, array shape, one row per element.
+_ELEMENTS = f"""
+e0 AS (SELECT DISTINCT ON (object_key, page_number) * FROM bronze_envelopes),
+e1 AS (SELECT *, CASE WHEN json_valid(data) THEN data END AS j FROM e0),
+e2 AS (SELECT *, CASE WHEN json_type(j) = 'ARRAY' THEN j END AS arr FROM e1),
+el AS (SELECT e2.object_key, e2.page_number, e2.ingestion_ts, e2.source, CAST(x.key AS INTEGER) + 1 AS position,
+              x.value AS v, x.type AS vtype
+       FROM e2, json_each(e2.arr) AS x),
+ef AS (SELECT *, CASE WHEN vtype = 'OBJECT' THEN {_MISSING} ELSE {_REQUIRED!r}::VARCHAR[] END AS missing,
+              {" OR ".join(_bad_measure(m) for m in _MEASURES)} AS bad FROM el),
+pd AS (SELECT e2.object_key, e2.page_number, e2.ingestion_ts,
+              CASE WHEN e2.j IS NULL THEN 'unparseable' WHEN e2.arr IS NULL THEN 'not_array'
+                   WHEN bool_or(len(ef.missing) > 0) THEN 'missing_key'
+                   WHEN bool_or(ef.bad) THEN 'bad_value' END AS defect
+       FROM e2 LEFT JOIN ef ON ef.object_key = e2.object_key AND ef.page_number = e2.page_number
+       GROUP BY e2.object_key, e2.page_number, e2.ingestion_ts, e2.j, e2.arr),
+rejected AS (SELECT DISTINCT object_key FROM pd WHERE defect IS NOT NULL),
+typed AS (SELECT object_key, json_extract_string(v, '$.id') AS coin_id, json_extract_string(v, '$.symbol') AS symbol,
+                 json_extract_string(v, '$.name') AS name, {", ".join(_measure(m) for m in _MEASURES)},
+                 page_number, CAST(ingestion_ts AS TIMESTAMP) AS ingestion_ts, source
+          FROM ef WHERE object_key NOT IN (SELECT object_key FROM rejected))
+"""
+
+_SNAPSHOT = "coin_id, symbol, name, current_price, market_cap, total_volume, page_number, ingestion_ts, source"
+
+FLATTEN_PAYLOADS_SQL = f"""
+WITH {_ELEMENTS}
+SELECT object_key, page_number, position, ingestion_ts, source, json_extract_string(v, '$.id') AS coin_id FROM el
+"""
+
+PAYLOAD_MISSING_KEYS_SQL = f"""
+WITH {_ELEMENTS}
+SELECT object_key, page_number, position, missing FROM ef WHERE len(missing) > 0
+"""
+
+ENFORCE_SNAPSHOT_TYPES_SQL = f"""
+WITH {_ELEMENTS}
+SELECT json_extract_string(v, '$.id') AS coin_id, json_extract_string(v, '$.symbol') AS symbol,
+       json_extract_string(v, '$.name') AS name, {", ".join(_measure(m) for m in _MEASURES)},
+       page_number, CAST(ingestion_ts AS TIMESTAMP) AS ingestion_ts, source
+FROM ef WHERE len(missing) = 0 AND NOT bad
+"""
+
+REJECTED_BRONZE_BATCHES_SQL = f"""
+WITH {_ELEMENTS},
+d AS (SELECT *, row_number() OVER (PARTITION BY object_key ORDER BY page_number) AS r,
+             count(*) OVER (PARTITION BY object_key) AS n FROM pd WHERE defect IS NOT NULL)
+SELECT d.object_key, t.ts AS ingestion_ts, d.page_number, d.defect AS reason, d.n AS defect_pages
+FROM d JOIN (SELECT object_key, min(CAST(ingestion_ts AS TIMESTAMP)) AS ts FROM e0 GROUP BY 1) t USING (object_key)
+WHERE d.r = 1
+"""
+
+BRONZE_TO_STAGE_SQL = f"""
+WITH {_ELEMENTS}
+SELECT {_SNAPSHOT} FROM typed
+"""
+
+PAYLOAD_KEY_DRIFT_SQL = f"""
+WITH {_ELEMENTS},
+kv AS (SELECT CAST(CAST(ingestion_ts AS TIMESTAMP) AS DATE) AS ingestion_date, k AS key_name,
+              json_type(v, '$."' || k || '"') = 'NULL' AS is_null
+       FROM ef, unnest(json_keys(v)) AS u(k) WHERE vtype = 'OBJECT')
+SELECT ingestion_date, key_name, count(*) AS objects, count(*) FILTER (WHERE is_null) AS null_values,
+       key_name IN ({", ".join(f"'{k}'" for k in _REQUIRED)}) AS required
+FROM kv GROUP BY 1, 2
+"""
+
+REPLAY_BRONZE_HISTORY_SQL = f"""
+WITH {_ELEMENTS},
+kept AS (SELECT * EXCLUDE (k) FROM (
+           SELECT *, row_number() OVER (PARTITION BY coin_id, ingestion_ts ORDER BY page_number) AS k
+           FROM typed WHERE coin_id IS NOT NULL) WHERE k = 1)
+SELECT h.coin_id,
+       CASE WHEN k.coin_id IS NOT NULL THEN k.symbol ELSE h.symbol END AS symbol,
+       CASE WHEN k.coin_id IS NOT NULL THEN k.name ELSE h.name END AS name,
+       CASE WHEN k.coin_id IS NOT NULL THEN k.current_price ELSE h.current_price END AS current_price,
+       CASE WHEN k.coin_id IS NOT NULL THEN k.market_cap ELSE h.market_cap END AS market_cap,
+       CASE WHEN k.coin_id IS NOT NULL THEN k.total_volume ELSE h.total_volume END AS total_volume,
+       CASE WHEN k.coin_id IS NOT NULL THEN k.page_number ELSE h.page_number END AS page_number,
+       h.ingestion_ts,
+       CASE WHEN k.coin_id IS NOT NULL THEN k.source ELSE h.source END AS source
+FROM market_history h LEFT JOIN kept k ON h.coin_id = k.coin_id AND h.ingestion_ts = k.ingestion_ts
+UNION ALL
+SELECT {_SNAPSHOT} FROM kept k
+WHERE NOT EXISTS (SELECT 1 FROM market_history h WHERE h.coin_id = k.coin_id AND h.ingestion_ts = k.ingestion_ts)
+"""
+
+RESUME_AFTER_STOP_SQL = f"""
+WITH {_ELEMENTS},
+t AS (SELECT object_key, min(CAST(ingestion_ts AS TIMESTAMP)) AS ts FROM e0 GROUP BY 1),
+keys AS (SELECT DISTINCT object_key, coin_id, ingestion_ts FROM typed WHERE coin_id IS NOT NULL),
+hk AS (SELECT DISTINCT coin_id, ingestion_ts FROM market_history WHERE coin_id IS NOT NULL),
+c AS (SELECT keys.object_key, count(*) AS n, count(hk.coin_id) AS loaded FROM keys
+      LEFT JOIN hk ON hk.coin_id = keys.coin_id AND hk.ingestion_ts = keys.ingestion_ts GROUP BY 1),
+s AS (SELECT t.object_key, t.ts AS ingestion_ts, t.object_key NOT IN (SELECT object_key FROM rejected) AS accepted,
+             c.n, c.loaded FROM t LEFT JOIN c USING (object_key)),
+o AS (SELECT object_key, ingestion_ts, accepted,
+             CASE WHEN accepted THEN coalesce(n, 0) END AS batch_keys,
+             CASE WHEN accepted THEN coalesce(loaded, 0) END AS loaded_keys FROM s)
+SELECT *, CASE WHEN NOT accepted THEN 'rejected' WHEN batch_keys = 0 THEN 'empty'
+               WHEN loaded_keys = batch_keys THEN 'loaded' WHEN loaded_keys = 0 THEN 'pending' ELSE 'partial' END AS status
+FROM o
+"""
+
+BRONZE_STREAM_TO_HISTORY_SQL = REPLAY_BRONZE_HISTORY_SQL

@@ -15,14 +15,23 @@ def _read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return tables.read_table(spark, sf_dir, name)
 
 
-def load_into_history(spark: SparkSession, history_path: str, stage: DataFrame, quarantine_path: str) -> DataFrame:
+def load_into_history(
+    spark: SparkSession, history_path: str, stage: DataFrame, quarantine_path: str, on_duplicate: str = "first_page"
+) -> DataFrame:
     """Merge typed stage rows into the history folder, rewriting only the days they touch.
 
     Null-key rows are appended to the quarantine; the rest are reduced to one
-    row per key (lowest page).  Only the touched days' partitions are read
-    and replaced, and a repeated load leaves them unchanged.  Returns the
-    rows that were merged.
+    row per key, the lowest page (``on_duplicate="first_page"``), or the load
+    stops before writing if a key occurs twice (``on_duplicate="error"``).
+    Only the touched days' partitions are read and replaced, and a repeated
+    load leaves them unchanged.  Returns the rows that were merged.
     """
+    if on_duplicate == "error":
+        dupes = merge.duplicate_stage_keys(stage).limit(5).collect()
+        if dupes:
+            raise ValueError(f"stage holds repeated keys, e.g. {[(r.coin_id, str(r.ingestion_ts)) for r in dupes]}")
+    elif on_duplicate != "first_page":
+        raise ValueError(f"on_duplicate must be 'first_page' or 'error', not {on_duplicate!r}")
     rejected = merge.null_key_rows(stage)
     rejected.write.mode("append").parquet(quarantine_path)
     kept = tables.with_day(merge.dedupe_first_page(stage))
