@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketflow.functions.jsontext import array_length
 from marketflow.functions.timefmt import epoch_micros, parse_iso
 from marketflow.operators.history import market_rows
+from marketflow.operators.merge import matched_history
 from marketflow.operators.payload import BATCH, accepted_elements_with_batch, batch_defects, distinct_envelopes
 
 HOUR_MICROS = 3_600_000_000
@@ -73,7 +74,7 @@ def load_status(bronze: DataFrame, history: DataFrame) -> DataFrame:
     keys = accepted_elements_with_batch(bronze).filter(F.col("coin_id").isNotNull()).select(
         BATCH, "coin_id", "ingestion_ts"
     ).distinct()
-    known = history.filter(F.col("coin_id").isNotNull()).select("coin_id", "ingestion_ts").distinct().withColumn("_in", F.lit(1))
+    known = matched_history(history, keys).select("coin_id", "ingestion_ts").distinct().withColumn("_in", F.lit(1))
     counts = keys.join(known, ["coin_id", "ingestion_ts"], "left").groupBy(BATCH).agg(
         F.count(F.lit(1)).alias("_keys"), F.count("_in").alias("_loaded")
     )

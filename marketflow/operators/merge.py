@@ -38,8 +38,18 @@ def duplicate_stage_keys(stage: DataFrame) -> DataFrame:
     return audit.withColumnRenamed("identical", "same_values")
 
 
-def _history_keys(history: DataFrame) -> DataFrame:
-    return history.filter(F.col("coin_id").isNotNull()).groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("history_rows"))
+def matched_history(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """History rows whose key is among ``keys``.
+
+    A semi join with the (small) key set as its build side: the history is
+    only scanned and filtered, never shuffled as a whole.
+    """
+    return history.filter(F.col("coin_id").isNotNull()).join(keys.select(*KEY_COLUMNS), KEY_COLUMNS, "left_semi")
+
+
+def _history_keys(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """Row count per key, for the history rows holding one of ``keys``."""
+    return matched_history(history, keys).groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("history_rows"))
 
 
 def upsert(history: DataFrame, source: DataFrame) -> DataFrame:
@@ -60,21 +70,23 @@ def upsert(history: DataFrame, source: DataFrame) -> DataFrame:
         *KEY_COLUMNS,
         *[F.when(F.col("_m"), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) for c in VALUE_COLUMNS],
     ).select(*SNAPSHOT_COLUMNS)
-    inserted = src_known.join(hist_known.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
+    # Keys already present are found from the history side, so the anti join runs against that small set.
+    present = matched_history(hist_known, src_known).select(*KEY_COLUMNS).distinct()
+    inserted = src_known.join(present, KEY_COLUMNS, "left_anti")
     return updated.unionByName(hist_null).unionByName(inserted.select(*SNAPSHOT_COLUMNS)).unionByName(src_null)
 
 
 def matched_rows(history: DataFrame, stage: DataFrame) -> DataFrame:
     """Kept stage rows whose key is in the history, with the number of history rows per key."""
     kept = dedupe_first_page(stage)
-    return kept.join(_history_keys(history), KEY_COLUMNS).select(*SNAPSHOT_COLUMNS, "history_rows")
+    return kept.join(_history_keys(history, kept), KEY_COLUMNS).select(*SNAPSHOT_COLUMNS, "history_rows")
 
 
 def inserted_rows(history: DataFrame, stage: DataFrame) -> DataFrame:
     """Kept stage rows whose key is new to the history."""
     kept = dedupe_first_page(stage)
-    known = history.filter(F.col("coin_id").isNotNull()).select(*KEY_COLUMNS)
-    return kept.join(known, KEY_COLUMNS, "left_anti").select(*SNAPSHOT_COLUMNS)
+    present = matched_history(history, kept).select(*KEY_COLUMNS).distinct()
+    return kept.join(present, KEY_COLUMNS, "left_anti").select(*SNAPSHOT_COLUMNS)
 
 
 def _differs(a: str, b: str):
@@ -89,7 +101,7 @@ def batch_change_summary(history: DataFrame, stage: DataFrame) -> DataFrame:
         F.count(F.when(F.col("coin_id").isNotNull(), 1)).alias("_known"),
     )
     kept = dedupe_first_page(stage)
-    old = history.filter(F.col("coin_id").isNotNull()).select(*KEY_COLUMNS, *[F.col(c).alias(f"_h_{c}") for c in VALUE_COLUMNS])
+    old = matched_history(history, kept).select(*KEY_COLUMNS, *[F.col(c).alias(f"_h_{c}") for c in VALUE_COLUMNS])
     any_diff = F.max(F.greatest(*[_differs(c, f"_h_{c}").cast("int") for c in VALUE_COLUMNS]))
     compared = kept.join(old, KEY_COLUMNS, "left").groupBy(*KEY_COLUMNS).agg(
         F.max(F.col("_h_source").isNotNull().cast("int")).alias("_matched"),
@@ -119,7 +131,7 @@ def _as_text(c: str):
 def stage_corrections(history: DataFrame, stage: DataFrame) -> DataFrame:
     """Per matched key and changed column, each distinct old history value with the new stage value, as text."""
     kept = dedupe_first_page(stage)
-    old = history.filter(F.col("coin_id").isNotNull()).select(*KEY_COLUMNS, *[F.col(c).alias(f"_h_{c}") for c in VALUE_COLUMNS])
+    old = matched_history(history, kept).select(*KEY_COLUMNS, *[F.col(c).alias(f"_h_{c}") for c in VALUE_COLUMNS])
     pairs = kept.join(old, KEY_COLUMNS)
     cells = F.explode(F.array(*[
         F.struct(
