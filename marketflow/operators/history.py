@@ -17,6 +17,7 @@ from marketflow.functions.timefmt import calendar_date, compact_stamp, epoch_mic
 from marketflow.operators.pick import lowest_page_per_key, pick_row
 from marketflow.operators.sequence import with_previous
 from marketflow.schemas import SNAPSHOT_COLUMNS, TICKER_SOURCE
+from marketflow.sources.tables import materialize
 
 DAY = "ingestion_date"
 
@@ -64,7 +65,7 @@ def symbol_name_versions(history: DataFrame, hot_rows: int | None = None) -> Dat
     typed = rows.join(canon, ["symbol", "name"]).select(
         "coin_id", "ingestion_ts", "page_number", F.col("c_symbol").alias("symbol"), F.col("c_name").alias("name")
     )
-    one = lowest_page_per_key(typed, ("coin_id", "ingestion_ts"))
+    one = materialize(lowest_page_per_key(typed, ("coin_id", "ingestion_ts")), "symbol_versions")
     prev = with_previous(one, ["coin_id"], "ingestion_ts", ["symbol", "name"], hot_rows=hot_rows)
     starts = prev.filter(
         ~F.col("has_previous") | (F.col("symbol") != F.col("prev_symbol")) | (F.col("name") != F.col("prev_name"))
@@ -79,8 +80,8 @@ def symbol_name_versions(history: DataFrame, hot_rows: int | None = None) -> Dat
 
 def change_feed(history: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Each snapshot after an asset's first, with the previous one's values and the moves."""
-    one = lowest_page_per_key(_known(history), ("coin_id", "ingestion_ts"))
     cols = ["ingestion_ts", "current_price", "market_cap", "total_volume", "name"]
+    one = materialize(lowest_page_per_key(_known(history), ("coin_id", "ingestion_ts")).select("coin_id", *cols), "change_feed")
     prev = with_previous(one, ["coin_id"], "ingestion_ts", cols, hot_rows=hot_rows).filter("has_previous")
     return prev.select(
         "coin_id", "ingestion_ts",

@@ -2,22 +2,25 @@
 
 A window partitioned by asset sends each asset to one task; the flagship
 asset alone holds a large share of all snapshots.  These operators first
-cut every hot key into consecutive ranges of its ordering column, each range
-small enough for one task:
-
-1. count rows per key (partial aggregation, one row per key);
-2. for the few keys over ``hot_rows`` rows (at most ``rows / hot_rows`` of
-   them), take approximate quantiles of the ordering column as range bounds;
-3. tag each row with its range ``_part`` via a broadcast of those bounds.
-
-Windows then run per ``(key, _part)``.  What crosses a range boundary (the
-running offset of a row number, the row before a range's first row) comes
-from a per-range summary with one row per ``(key, _part)``.
+cut every hot key into consecutive ranges of its ordering column, each
+holding about ``hot_rows`` rows, so that no window group exceeds one task's
+share:
+
+1. per key, count the rows and take the least and greatest ordering value
+   (partial aggregation, one row per key);
+2. a key with more than ``hot_rows`` rows is cut into equal-width ranges of
+   its ordering column, ``count / hot_rows`` of them; other keys keep one;
+3. windows then run per ``(key, _part)``.  What crosses a range boundary (the
+   running offset of a row number, the row before a range's first row) comes
+   from a per-range summary with one row per ``(key, _part)``.
+
+Everything stays in one lazy plan: no result is collected to decide the
+ranges, and the joins with the per-key and per-range summaries are left to
+adaptive execution (broadcast when small, skew-split otherwise).
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,19 +32,13 @@ from marketflow.operators.pick import pick_row
 
 # Rows above which one key is split into several ranges.
 DEFAULT_HOT_ROWS = 2_000_000
-# Upper bound on ranges per key, which bounds the quantile sketch.
-MAX_PARTS = 4096
-# Per-range summaries up to this many rows are broadcast; larger ones are shuffle-joined.
-BROADCAST_SUMMARY_ROWS = 1_000_000
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], broadcast: bool) -> DataFrame:
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join on null-safe equality of ``keys``; the right side's copies of the keys are dropped."""
     renamed = right
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"_r_{k}")
-    if broadcast:
-        renamed = F.broadcast(renamed)
     cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
     out = left.join(renamed, cond, "left")
     return out.drop(*[f"_r_{k}" for k in keys])
@@ -62,42 +59,26 @@ def split_hot_keys(
     order_col: str,
     ascending: bool = True,
     hot_rows: int | None = None,
-) -> tuple[DataFrame, int]:
+) -> DataFrame:
     """Add ``_part``: 0 for ordinary keys, the range number within a hot key.
 
-    Ranges follow the ordering direction, so range 0 holds a key's first rows.
-    Rows equal in ``order_col`` always share a range.  Returns the tagged frame
-    and the number of ``(key, _part)`` groups, used to size later joins, or
-    ``None`` in place of the count when no key is hot and nothing was split.
+    Ranges follow the ordering direction, so range 0 holds a key's first rows,
+    and rows equal in ``order_col`` always share a range.  Some ranges of a
+    key may be empty when its rows bunch in time; the operators below skip
+    empty ranges.
     """
     hot_rows = hot_rows or DEFAULT_HOT_ROWS
     keys = list(keys)
-    counts = df.groupBy(*keys).count()
-    summary = counts.agg(
-        F.count(F.lit(1)).alias("n_keys"),
-        F.count(F.when(F.col("count") > hot_rows, 1)).alias("n_hot"),
-        F.max(F.when(F.col("count") > hot_rows, F.col("count"))).alias("max_hot"),
-    ).first()
-    n_keys, n_hot, max_hot = summary["n_keys"], summary["n_hot"], summary["max_hot"]
-    if not n_hot:
-        return df.withColumn("_part", F.lit(0)), None
-    parts = min(MAX_PARTS, math.ceil(max_hot / hot_rows))
-    fractions = [i / parts for i in range(1, parts)]
-    hot = counts.filter(F.col("count") > hot_rows).select(*keys)
     number = _ordering_number(df, order_col)
-    hot_rows_df = _null_safe_join(df.select(*keys, number.alias("_ord")), hot.withColumn("_hot", F.lit(True)), keys, True)
-    bounds = (
-        hot_rows_df.filter(F.col("_hot"))
-        .groupBy(*keys)
-        .agg(F.percentile_approx("_ord", fractions, max(10_000, 100 * parts)).alias("_bounds"))
+    stats = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(number).alias("_lo"), F.max(number).alias("_hi")
     )
-    tagged = _null_safe_join(df.withColumn("_ord", number), bounds, keys, True)
-    if ascending:
-        part = F.size(F.filter("_bounds", lambda b: b < F.col("_ord")))
-    else:
-        part = F.size(F.filter("_bounds", lambda b: b > F.col("_ord")))
-    tagged = tagged.withColumn("_part", F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(part)).drop("_bounds", "_ord")
-    return tagged, n_keys + n_hot * parts
+    width = F.when(F.col("_n") > hot_rows, (F.col("_hi") - F.col("_lo") + 1) * hot_rows / F.col("_n"))
+    stats = stats.select(*keys, "_lo", "_hi", width.alias("_w"))
+    tagged = _null_safe_join(df.withColumn("_ord", number), stats, keys)
+    offset = (F.col("_ord") - F.col("_lo")) if ascending else (F.col("_hi") - F.col("_ord"))
+    part = F.when(F.col("_w").isNull(), F.lit(0)).otherwise(F.floor(offset / F.col("_w"))).cast("int")
+    return tagged.withColumn("_part", part).drop("_ord", "_lo", "_hi", "_w")
 
 
 def _order_expr(order_col: str, ascending: bool) -> Column:
@@ -118,16 +99,13 @@ def number_rows(
     tied in ``order_col`` get consecutive numbers in any order.
     """
     keys = list(keys)
-    tagged, groups = split_hot_keys(df, keys, order_col, ascending, hot_rows)
-    if groups is None:
-        plain = Window.partitionBy(*keys).orderBy(_order_expr(order_col, ascending))
-        return tagged.withColumn(out, F.row_number().over(plain)).drop("_part")
+    tagged = split_hot_keys(df, keys, order_col, ascending, hot_rows)
     w = Window.partitionBy(*keys, "_part").orderBy(_order_expr(order_col, ascending))
     local = tagged.withColumn("_local", F.row_number().over(w))
     sizes = tagged.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    joined = _null_safe_join(local, offsets, keys + ["_part"], groups <= BROADCAST_SUMMARY_ROWS)
+    joined = _null_safe_join(local, offsets, keys + ["_part"])
     return joined.withColumn(out, F.col("_local") + F.col("_offset")).drop("_local", "_offset", "_part")
 
 
@@ -149,13 +127,7 @@ def with_previous(
     """
     keys = list(keys)
     columns = list(columns)
-    tagged, groups = split_hot_keys(df, keys, order_col, ascending, hot_rows)
-    if groups is None:
-        plain = Window.partitionBy(*keys).orderBy(_order_expr(order_col, ascending))
-        out = tagged.drop("_part").withColumn("has_previous", F.row_number().over(plain) > 1)
-        for c in columns:
-            out = out.withColumn(f"{prefix}{c}", F.lag(c).over(plain))
-        return out
+    tagged = split_hot_keys(df, keys, order_col, ascending, hot_rows)
     w = Window.partitionBy(*keys, "_part").orderBy(_order_expr(order_col, ascending))
     cur = tagged.withColumn("_first_in_part", F.row_number().over(w) == 1)
     for c in columns:
@@ -170,7 +142,7 @@ def with_previous(
         (F.lag(F.lit(1)).over(wp).isNotNull()).alias("_b_has"),
         *[F.lag(c).over(wp).alias(f"_b_{c}") for c in columns],
     )
-    joined = _null_safe_join(cur, boundary, keys + ["_part"], groups <= BROADCAST_SUMMARY_ROWS)
+    joined = _null_safe_join(cur, boundary, keys + ["_part"])
     first = F.col("_first_in_part")
     out = joined.withColumn("has_previous", F.when(first, F.coalesce(F.col("_b_has"), F.lit(False))).otherwise(F.lit(True)))
     for c in columns:

@@ -146,6 +146,18 @@ def overwrite_days(df: DataFrame, path: str) -> None:
     remove_own_dir(spark, scratch)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a scratch table under the work root and scan it back.
+
+    Cuts the lineage where several branches of a later plan read the same
+    expensive input, so it is computed once, and a lost executor does not
+    force the whole chain to be recomputed.
+    """
+    path = fresh_dir(df.sparkSession, f"scratch/{name}")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Append rows to a catalog table; not idempotent, like ``INSERT INTO``."""
     rows.write.insertInto(_ident(table))
