@@ -14,11 +14,11 @@ page is rejected whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.functions.jsontext import (
-    BARE_NAN_TEXT, array_length, measure_converts, measure_value, missing_keys, parse_assets,
+    BARE_NAN_TEXT, measure_converts, measure_value, missing_keys, parse_assets,
 )
 from marketflow.functions.timefmt import calendar_date, parse_iso
 from marketflow.schemas import MEASURE_COLUMNS, REQUIRED_ASSET_KEYS, SNAPSHOT_COLUMNS
@@ -50,11 +50,17 @@ def _element_bad(x):
 
 
 def with_page_checks(envelopes: DataFrame) -> DataFrame:
-    """Add ``_assets`` (parsed array or null), ``n_assets`` and ``defect`` (null when the page is fine)."""
-    parsed = parse_assets("data")
-    out = envelopes.withColumn("_assets", parsed)
-    is_array = array_length("data").isNotNull()
-    valid_json = F.try_parse_json("data").isNotNull() | F.col("_assets").isNotNull()
+    """Add ``_assets`` (parsed array or null), ``n_assets`` and ``defect`` (null when the page is fine).
+
+    The payload is parsed once; the slower fallbacks (is it JSON at all, an
+    array of non-objects) only run for the rare pages that do not parse.
+    """
+    out = envelopes.withColumn("_assets", parse_assets("data"))
+    parsed = F.col("_assets").isNotNull()
+    n_assets = F.when(parsed, F.size("_assets")).otherwise(F.json_array_length("data"))
+    out = out.withColumn("n_assets", n_assets)
+    is_array = F.col("n_assets").isNotNull()
+    valid_json = parsed | F.when(~parsed, F.try_parse_json("data").isNotNull())
     defect = (
         F.when(~F.coalesce(valid_json, F.lit(False)), F.lit("unparseable"))
         .when(~is_array, F.lit("not_array"))
@@ -62,7 +68,7 @@ def with_page_checks(envelopes: DataFrame) -> DataFrame:
         .when(F.exists("_assets", lambda x: F.size(_element_missing(x)) > 0), F.lit("missing_key"))
         .when(F.exists("_assets", _element_bad), F.lit("bad_value"))
     )
-    return out.withColumn("n_assets", array_length("data")).withColumn("defect", defect)
+    return out.withColumn("defect", defect)
 
 
 def unparsed_pages(envelopes: DataFrame) -> DataFrame:
@@ -152,19 +158,29 @@ def batch_defects(envelopes: DataFrame) -> DataFrame:
              F.col("_first.defect").alias("reason"), "defect_pages")
 
 
+def _accepted_elements(envelopes: DataFrame) -> DataFrame:
+    """Element rows of batches without a defective page; each page is parsed once.
+
+    The verdict per batch is a window over the batch's pages, a group as
+    small as one run's page count.
+    """
+    checked = with_page_checks(distinct_envelopes(envelopes))
+    bad = F.max(F.col("defect").isNotNull().cast("int")).over(Window.partitionBy(BATCH))
+    good = checked.withColumn("_bad", bad).filter(F.col("_bad") == 0)
+    return good.select(
+        BATCH, "page_number", "ingestion_ts", "source", F.posexplode("_assets").alias("_pos", "obj")
+    ).withColumn("position", (F.col("_pos") + 1).cast("int")).drop("_pos")
+
+
 def accepted_batches(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stage rows of batches without any page defect, and the rejected batches with their reason."""
-    rejected = batch_defects(envelopes)
-    keep = distinct_envelopes(envelopes).join(rejected.select(BATCH), BATCH, "left_anti")
-    rows = typed_rows(elements(keep)).select(*SNAPSHOT_COLUMNS)
-    return rows, rejected
+    rows = typed_rows(_accepted_elements(envelopes)).select(*SNAPSHOT_COLUMNS)
+    return rows, batch_defects(envelopes)
 
 
 def accepted_elements_with_batch(envelopes: DataFrame) -> DataFrame:
     """Typed rows of accepted batches, each with its ``object_key``."""
-    rejected = batch_defects(envelopes)
-    keep = distinct_envelopes(envelopes).join(rejected.select(BATCH), BATCH, "left_anti")
-    return _typed_with_batch(elements(keep))
+    return _typed_with_batch(_accepted_elements(envelopes))
 
 
 def _typed_with_batch(e: DataFrame) -> DataFrame:
