@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.text import canonical_text
 from marketflow.functions.timefmt import calendar_date, compact_stamp, epoch_micros, iso_text, parse_iso
+from marketflow.operators.gold import latest_snapshot
 from marketflow.operators.pick import lowest_page_per_key, pick_row
 from marketflow.operators.sequence import with_previous
 from marketflow.schemas import SNAPSHOT_COLUMNS, TICKER_SOURCE
@@ -396,3 +397,24 @@ def run_audit(runs: DataFrame, history: DataFrame, before: str, default_hours: i
         ((F.col("state") == "success") == (F.col("history_rows") > 0)).alias("consistent"),
     )
 
+
+
+def market_breadth(history: DataFrame) -> DataFrame:
+    """Per day: assets whose close rose, fell or stayed against their previous close, and the ratio."""
+    closes = daily_close(history)
+    w = Window.partitionBy("coin_id").orderBy(DAY)
+    moves = closes.select(DAY, F.signum(F.col("close") - F.lag("close").over(w)).alias("_m")).filter(F.col("_m").isNotNull())
+    out = moves.groupBy(DAY).agg(
+        F.count(F.when(F.col("_m") > 0, 1)).alias("advancing"),
+        F.count(F.when(F.col("_m") < 0, 1)).alias("declining"),
+        F.count(F.when(F.col("_m") == 0, 1)).alias("unchanged"),
+    )
+    return out.withColumn("ad_ratio", F.when(F.col("declining") > 0, F.col("advancing") / F.col("declining")))
+
+
+def active_latest(history: DataFrame, runs: int = 24) -> DataFrame:
+    """Latest snapshot of the assets seen in the last ``runs`` market runs; the rest left the feed."""
+    recent = market_rows(history).select("ingestion_ts").distinct().orderBy(F.desc("ingestion_ts")).limit(runs)
+    cutoff = recent.agg(F.min("ingestion_ts")).scalar()
+    latest = latest_snapshot(_known(history))
+    return latest.filter(F.col("ingestion_ts") >= cutoff)

@@ -14,6 +14,8 @@ RANGE_START = "2024-02-01 00:00:00"
 RANGE_END = "2024-02-08 00:00:00"
 # Scheduler runs audited: those started before the stage backlog.
 AUDIT_BEFORE = "2024-03-25 00:00:00"
+# An asset counts as active when seen in this many latest market runs.
+ACTIVE_RUNS = 24
 
 
 def _history(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -101,6 +103,14 @@ def run_history_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ops.run_audit(runs, _history(spark, sf_dir), AUDIT_BEFORE)
 
 
+def market_breadth_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return ops.market_breadth(_history(spark, sf_dir))
+
+
+def latest_active_per_coin(spark: SparkSession, sf_dir: str, runs: int = ACTIVE_RUNS) -> DataFrame:
+    return ops.active_latest(_history(spark, sf_dir), runs)
+
+
 def write_partitioned_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the history partitioned by day under the work root and count rows per partition read back."""
     path = tables.write_history(_history(spark, sf_dir), fresh_dir(spark, "history"))
@@ -321,3 +331,22 @@ FROM market_history WHERE ingestion_ts >= TIMESTAMP '{RANGE_START}' AND ingestio
 WRITE_PARTITIONED_HISTORY_SQL = """
 SELECT CAST(ingestion_ts AS DATE) AS ingestion_date, count(*) AS row_count FROM market_history GROUP BY 1
 """
+
+MARKET_BREADTH_DAILY_SQL = f"""
+WITH {_RETURNS},
+m AS (SELECT d AS ingestion_date, sign(close - lag(close) OVER (PARTITION BY coin_id ORDER BY d)) AS mv FROM c)
+SELECT ingestion_date, count(*) FILTER (WHERE mv > 0) AS advancing, count(*) FILTER (WHERE mv < 0) AS declining,
+       count(*) FILTER (WHERE mv = 0) AS unchanged,
+       CASE WHEN count(*) FILTER (WHERE mv < 0) > 0
+            THEN count(*) FILTER (WHERE mv > 0) / count(*) FILTER (WHERE mv < 0) END AS ad_ratio
+FROM m WHERE mv IS NOT NULL GROUP BY 1
+"""
+
+LATEST_ACTIVE_PER_COIN_SQL = f"""
+WITH runs AS (SELECT DISTINCT ingestion_ts FROM market_history WHERE source <> 'ticker_poll'
+              ORDER BY ingestion_ts DESC LIMIT {ACTIVE_RUNS}),
+l AS (SELECT coin_id, symbol, name, current_price, market_cap, total_volume, ingestion_ts FROM (
+        SELECT *, row_number() OVER (PARTITION BY coin_id ORDER BY ingestion_ts DESC, page_number ASC NULLS LAST) AS r
+        FROM market_history WHERE coin_id IS NOT NULL) WHERE r = 1)
+SELECT * FROM l WHERE ingestion_ts >= (SELECT min(ingestion_ts) FROM runs)
+"""

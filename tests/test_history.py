@@ -24,6 +24,8 @@ CASES = [
     ("run_history_audit", hj.RUN_HISTORY_AUDIT_SQL),
     ("history_range", hj.HISTORY_RANGE_SQL),
     ("write_partitioned_history", hj.WRITE_PARTITIONED_HISTORY_SQL),
+    ("market_breadth_daily", hj.MARKET_BREADTH_DAILY_SQL),
+    ("latest_active_per_coin", hj.LATEST_ACTIVE_PER_COIN_SQL),
 ]
 
 
@@ -34,7 +36,8 @@ def test_matches_reference_sql(spark, sf_dir, name, sql):
 
 # The odd tables repeat keys on one page with different values; the queries that may keep
 # either copy of such a tie are compared on the regular tables only.
-TIE_FREE = [c for c in CASES if c[0] not in ("symbol_name_history", "snapshot_change_feed", "market_totals_per_run")]
+TIE_FREE = [c for c in CASES if c[0] not in (
+    "symbol_name_history", "snapshot_change_feed", "market_totals_per_run", "latest_active_per_coin")]
 
 
 @pytest.mark.parametrize("name,sql", TIE_FREE, ids=[c[0] for c in TIE_FREE])
