@@ -139,9 +139,7 @@ def stage_overwrite(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stage_external_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Declare a typed catalog table over the stage's Parquet files and scan it whole."""
     location = tables.table_path(sf_dir, "market_stage")
-    name = "dev_silver.market_stage_files"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    return tables.external_table(spark, name, location).select(*SNAPSHOT_COLUMNS)
+    return tables.external_table(spark, "dev_silver.market_stage_files", location).select(*SNAPSHOT_COLUMNS)
 
 
 # ---- reference SQL (DuckDB) over the input tables ---------------------------

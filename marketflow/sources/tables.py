@@ -62,13 +62,16 @@ def write_stage(df: DataFrame, path: str) -> str:
 def external_table(spark: SparkSession, name: str, location: str, ddl: str = SNAPSHOT_DDL) -> DataFrame:
     """Declare ``name`` as a typed Parquet table over ``location`` and scan it whole.
 
-    The catalog caches file listings, so the table is refreshed first; a scan
-    after the files change sees the new content.
+    An earlier declaration of the name is replaced (the files at a table's
+    location are never touched by dropping it).  The catalog caches file
+    listings, so the table is refreshed; a scan after the files change sees the
+    new content.
     """
     _ident(name)
     if "." in name:
         ensure_schema(spark, name.split(".")[0])
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{location}'")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{location}'")
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
