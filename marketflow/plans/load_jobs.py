@@ -32,6 +32,8 @@ def load_into_history(
             raise ValueError(f"stage holds repeated keys, e.g. {[(r.coin_id, str(r.ingestion_ts)) for r in dupes]}")
     elif on_duplicate != "first_page":
         raise ValueError(f"on_duplicate must be 'first_page' or 'error', not {on_duplicate!r}")
+    # The incoming rows feed several branches below; compute them once.
+    stage = tables.materialize(tables.snapshot_frame(stage), "load_input")
     rejected = merge.null_key_rows(stage)
     rejected.write.mode("append").parquet(quarantine_path)
     kept = tables.with_day(merge.dedupe_first_page(stage))
