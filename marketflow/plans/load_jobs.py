@@ -37,7 +37,7 @@ def load_into_history(
     rejected = merge.null_key_rows(stage)
     rejected.write.mode("append").parquet(quarantine_path)
     kept = tables.with_day(merge.dedupe_first_page(stage))
-    days = kept.select(tables.DAY_COLUMN).distinct()
+    days = tables.touched_days(kept)
     current = tables.read_days(spark, history_path, days)
     merged = tables.with_day(merge.upsert(current.drop(tables.DAY_COLUMN), kept.drop(tables.DAY_COLUMN)))
     tables.overwrite_days(merged, history_path)
@@ -81,12 +81,12 @@ def daily_rollup_for_days(spark: SparkSession, sf_dir: str, env: str = "dev") ->
 
     daily(tables.read_history(spark, path)).write.partitionBy(tables.DAY_COLUMN).parquet(mart_path)
     kept = load_into_history(spark, path, _read(spark, sf_dir, "market_stage"), f"{run}/quarantine")
-    days = kept.select(tables.DAY_COLUMN).distinct()
+    days = tables.touched_days(kept)
     fresh = daily(tables.read_days(spark, path, days).drop(tables.DAY_COLUMN))
     frozen = fresh.checkpoint(eager=True)
     frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(tables.DAY_COLUMN).parquet(mart_path)
     mart = spark.read.parquet(mart_path)
-    return mart.join(F.broadcast(days), tables.DAY_COLUMN, "left_semi").select(
+    return mart.filter(F.col(tables.DAY_COLUMN).isin(days)).select(
         "coin_id", tables.DAY_COLUMN, "avg_price", "max_market_cap", "total_volume"
     )
 

@@ -121,10 +121,23 @@ def read_history(
     return df if keep_day else df.drop(DAY_COLUMN)
 
 
-def read_days(spark: SparkSession, path: str, days: DataFrame) -> DataFrame:
-    """History rows of the given days (a frame with an ``ingestion_date`` column), day column kept."""
+def touched_days(days: DataFrame) -> list[dt.date]:
+    """Distinct values of ``ingestion_date``; one per calendar day, so the list stays small."""
+    return sorted(r[0] for r in days.select(DAY_COLUMN).distinct().collect() if r[0] is not None)
+
+
+def read_days(spark: SparkSession, path: str, days: DataFrame | list[dt.date]) -> DataFrame:
+    """History rows of the given days, day column kept; only those day partitions are listed and read.
+
+    The days are a literal list, so the filter prunes partitions at planning
+    time (a join with a computed day set would not prune without a selective
+    predicate on its side).
+    """
+    wanted = touched_days(days) if isinstance(days, DataFrame) else sorted(days)
     full = spark.read.schema(f"{SNAPSHOT_DDL}, {DAY_COLUMN} DATE").parquet(path)
-    return full.join(F.broadcast(days.select(DAY_COLUMN).distinct()), DAY_COLUMN, "left_semi")
+    if not wanted:
+        return full.filter(F.lit(False))
+    return full.filter(F.col(DAY_COLUMN).isin(wanted))
 
 
 def overwrite_days(df: DataFrame, path: str) -> None:
