@@ -7,6 +7,8 @@ from marketflow.sources import tables
 
 
 def _plan(df) -> str:
+    # Scan nodes shorten their filter lists to this many characters when printed.
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "100000")
     return df._jdf.queryExecution().executedPlan().toString()
 
 
