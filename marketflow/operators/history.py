@@ -107,27 +107,24 @@ def missing_days(history: DataFrame) -> DataFrame:
 def duplicate_keys_audit(history: DataFrame, keys=("coin_id", "ingestion_ts"), compare=None) -> DataFrame:
     """Keys with two or more rows: copies, their pages (sorted, repeats kept) and whether all agree.
 
-    Copies are first counted per distinct row and per page, so a key with a
-    huge number of copies is reduced before it is shuffled.
+    One scan and two aggregations: copies are first counted per distinct row
+    (so a key with a huge number of identical copies is reduced before it is
+    shuffled), then per key.  ``compare`` names the columns that must agree.
     """
     keys = list(keys)
     compare = list(compare or [c for c in SNAPSHOT_COLUMNS if c not in keys])
-    variants = history.groupBy(*keys, *compare).agg(F.count(F.lit(1)).alias("_n")).groupBy(*keys).agg(
-        F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_variants")
+    group = keys + compare + ([] if "page_number" in compare else ["page_number"])
+    rows = history.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = rows.groupBy(*keys).agg(
+        F.sum("_n").alias("copies"),
+        F.size(F.collect_set(F.struct(*compare))).alias("_variants"),
+        F.sort_array(F.collect_list(F.struct("page_number", "_n"))).alias("_pages"),
     ).filter(F.col("copies") >= 2)
-    pages = history.filter(F.col("page_number").isNotNull()).groupBy(*keys, "page_number").agg(
-        F.count(F.lit(1)).alias("_n")
-    ).groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("page_number", "_n"))).alias("_pages"))
-    repeated = F.flatten(F.transform("_pages", lambda p: F.array_repeat(p["page_number"], p["_n"].cast("int"))))
-    joined = variants.alias("v").join(
-        pages.alias("p"), [F.col(f"v.{k}").eqNullSafe(F.col(f"p.{k}")) for k in keys], "left"
-    )
-    return joined.select(
-        *[F.col(f"v.{k}").alias(k) for k in keys],
-        "copies",
-        F.coalesce(repeated, F.array().cast("array<int>")).alias("pages"),
-        (F.col("_variants") == 1).alias("identical"),
-    )
+    pages = F.flatten(F.transform(
+        F.filter("_pages", lambda p: p["page_number"].isNotNull()),
+        lambda p: F.array_repeat(p["page_number"], p["_n"].cast("int")),
+    ))
+    return per_key.select(*keys, "copies", pages.alias("pages"), (F.col("_variants") == 1).alias("identical"))
 
 
 def stale_assets(history: DataFrame) -> DataFrame:
