@@ -83,7 +83,7 @@ def daily_rollup_for_days(spark: SparkSession, sf_dir: str, env: str = "dev") ->
     kept = load_into_history(spark, path, _read(spark, sf_dir, "market_stage"), f"{run}/quarantine")
     days = tables.touched_days(kept)
     fresh = daily(tables.read_days(spark, path, days).drop(tables.DAY_COLUMN))
-    frozen = fresh.checkpoint(eager=True)
+    frozen = tables.materialize(fresh, "daily_days")
     frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(tables.DAY_COLUMN).parquet(mart_path)
     mart = spark.read.parquet(mart_path)
     return mart.filter(F.col(tables.DAY_COLUMN).isin(days)).select(
