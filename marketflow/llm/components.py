@@ -9,18 +9,20 @@ from marketflow.llm.common import checkpointed
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(node, root) for every node of the links (a, b); root is the component's smallest node.
+    """(node, root) for every node of the links (a, b); one node of each component is its root.
 
-    In each round every node moves to the smallest neighbour of its smallest neighbour, and the
-    links follow.  A moved link still joins the same component and the smallest node never
-    moves, so once no link is left every node has reached its root.  Only per-node minima are
+    Nodes are ranked by a hash.  In each round every node moves to the lowest neighbour of its
+    lowest neighbour, and the links follow.  A moved link still joins the same component and the
+    lowest node never moves, so once no link is left every node has reached its root.  By the
+    random ranks even long chains shrink by a constant factor a round.  Only per-node minima are
     gathered, never the neighbours of a node.
     """
     moves = []
     links = checkpointed(links.where("a <> b").select("a", "b").distinct())
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
-        near = checkpointed(both.groupBy("a").agg(F.least("a", F.min("b")).alias("b")))
+        lowest = both.groupBy("a").agg(F.min_by("b", F.xxhash64("b")).alias("b"))
+        near = checkpointed(lowest.select("a", F.when(F.xxhash64("b") < F.xxhash64("a"), F.col("b")).otherwise(F.col("a")).alias("b")))
         move = checkpointed(near.select("a", F.col("b").alias("c")).join(near.select(F.col("a").alias("c"), "b"), "c").select("a", "b"))
         moves.append(move)
         start = move.select("a", F.col("b").alias("x"))

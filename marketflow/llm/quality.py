@@ -49,7 +49,7 @@ def _terms(texts: pa.Array, grams: Grams) -> np.ndarray:
         n = min(SLAB, len(codes))
         echo = np.zeros(n, bool)
         for lag in range(2, REACH + 1):
-            same = term[: min(n, len(term) - lag)] == term[lag : n + lag]
+            same = term[: max(0, min(n, len(term) - lag))] == term[lag : n + lag]
             echo[: len(same)] |= same
         echo &= codes[:n] > 0
         echoed = row[:n][echo] + grams.size + codes[:n][echo] % ECHOES
