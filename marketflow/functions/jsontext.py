@@ -3,9 +3,14 @@
 A payload is parsed as ``array<map<string,string>>``.  Unlike a struct
 schema, a map keeps the difference between an absent key and an explicit
 null, and every value arrives as text: strings unescaped, numbers as their
-decimal text, nested values as JSON text.  A body that is not an array of
-objects (an error object, truncated text, HTML) parses to null, so callers
-can reject it instead of losing it in ``explode``.
+decimal text, nested values as JSON text.  A body that is not an array (an
+error object, truncated text, HTML) parses to null, so callers can reject it
+instead of losing it in ``explode``.  An element that is not an object is a
+null map, which lacks every key.
+
+The reader stops after the first JSON value of a text.  To notice what
+follows it, the text is read as a member of an object with one more member
+behind it: that one is only found if the text is a single whole value.
 
 Spark's JSON reader accepts the bare ``NaN`` token the feed sometimes sends
 and hands it over as the text ``"NaN"`` with its quotes; a quoted ``"NaN"``
@@ -30,23 +35,33 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _whole(text, kind: str) -> Column:
+    """The text read as ``value`` of a type; ``end`` is null when the text is not one JSON value."""
+    wrapped = F.concat(F.lit('{"value":'), _col(text), F.lit(',"end":1}'))
+    return F.from_json(wrapped, f"value {kind}, end int", {"allowSingleQuotes": "false"})
+
+
+def _once(value: Column, result) -> Column:
+    """``result`` of a value that is computed once however often it is used."""
+    return F.get(F.transform(F.array(value), result), F.lit(0))
+
+
 def parse_assets(text) -> Column:
-    """``array<map<string,string>>`` of the payload, or null when it is not an array of objects."""
-    return F.from_json(_col(text), ASSET_ARRAY_TYPE)
+    """The elements of a JSON array as ``array<map<string,string>>``, or null when the text is none."""
+    # One element that is not an object fails the typed reading; only such pages are read again.
+    element = lambda x: F.when(x.startswith("{"), F.from_json(x, "map<string,string>", {"allowSingleQuotes": "false"}))
+    mixed = F.transform(_whole(text, "array<string>")["value"], element)
+    return _once(_whole(text, ASSET_ARRAY_TYPE), lambda x: F.when(x["end"].isNotNull(), F.coalesce(x["value"], mixed)))
 
 
 def array_length(text) -> Column:
     """Element count when the text is a JSON array (blanks ignored), else null."""
-    parsed = parse_assets(text)
-    return F.when(parsed.isNotNull(), F.size(parsed)).otherwise(F.json_array_length(_col(text)))
+    return _once(_whole(text, "array<string>"), lambda x: F.when(x["end"].isNotNull() & x["value"].isNotNull(), F.size(x["value"])))
 
 
 def is_json(text) -> Column:
-    """Whether the text is valid JSON; false for null.  Tolerates bare NaN in arrays."""
-    t = _col(text)
-    return F.coalesce(
-        F.try_parse_json(t).isNotNull() | parse_assets(t).isNotNull(), F.lit(False)
-    ) & t.isNotNull()
+    """Whether the text is one whole JSON value; false for null.  Tolerates bare NaN."""
+    return F.coalesce(_whole(text, "string")["end"].isNotNull(), F.lit(False))
 
 
 def page_shape(text) -> Column:
@@ -82,9 +97,9 @@ def measure_value(raw) -> Column:
 
 
 def missing_keys(obj, required) -> Column:
-    """Required keys absent from a map, in the order given; an explicit null is present."""
+    """Required keys absent from a map, in the order given; an explicit null is present, a null map lacks all."""
     m = _col(obj)
-    return F.filter(F.array(*[F.lit(k) for k in required]), lambda k: ~F.map_contains_key(m, k))
+    return F.filter(F.array(*[F.lit(k) for k in required]), lambda k: ~F.coalesce(F.map_contains_key(m, k), F.lit(False)))
 
 
 def payload_text(assets) -> Column:

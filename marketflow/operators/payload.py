@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.functions.jsontext import (
-    BARE_NAN_TEXT, measure_converts, measure_value, missing_keys, parse_assets,
+    BARE_NAN_TEXT, is_json, measure_converts, measure_value, missing_keys, parse_assets,
 )
 from marketflow.functions.timefmt import calendar_date, parse_iso
 from marketflow.schemas import MEASURE_COLUMNS, REQUIRED_ASSET_KEYS, SNAPSHOT_COLUMNS
@@ -52,19 +52,14 @@ def _element_bad(x):
 def with_page_checks(envelopes: DataFrame) -> DataFrame:
     """Add ``_assets`` (parsed array or null), ``n_assets`` and ``defect`` (null when the page is fine).
 
-    The payload is parsed once; the slower fallbacks (is it JSON at all, an
-    array of non-objects) only run for the rare pages that do not parse.
+    The payload is parsed once; whether it is JSON at all is only asked for the rare pages that
+    are no array.
     """
     out = envelopes.withColumn("_assets", parse_assets("data"))
     parsed = F.col("_assets").isNotNull()
-    n_assets = F.when(parsed, F.size("_assets")).otherwise(F.json_array_length("data"))
-    out = out.withColumn("n_assets", n_assets)
-    is_array = F.col("n_assets").isNotNull()
-    valid_json = parsed | F.when(~parsed, F.try_parse_json("data").isNotNull())
+    out = out.withColumn("n_assets", F.when(parsed, F.size("_assets")))
     defect = (
-        F.when(~F.coalesce(valid_json, F.lit(False)), F.lit("unparseable"))
-        .when(~is_array, F.lit("not_array"))
-        .when(F.col("_assets").isNull(), F.lit("missing_key"))
+        F.when(~parsed, F.when(is_json("data"), F.lit("not_array")).otherwise(F.lit("unparseable")))
         .when(F.exists("_assets", lambda x: F.size(_element_missing(x)) > 0), F.lit("missing_key"))
         .when(F.exists("_assets", _element_bad), F.lit("bad_value"))
     )
@@ -72,10 +67,10 @@ def with_page_checks(envelopes: DataFrame) -> DataFrame:
 
 
 def unparsed_pages(envelopes: DataFrame) -> DataFrame:
-    """Envelopes whose data is not a JSON array of objects: reported, never silently dropped."""
+    """Envelopes whose data is not a JSON array: reported, never silently dropped."""
     checked = with_page_checks(distinct_envelopes(envelopes))
     return checked.filter(F.col("_assets").isNull()).select(
-        BATCH, "page_number", F.coalesce("defect", F.lit("not_object_array")).alias("reason")
+        BATCH, "page_number", F.col("defect").alias("reason")
     )
 
 
