@@ -415,3 +415,38 @@ def active_latest(history: DataFrame, runs: int = 24) -> DataFrame:
     cutoff = recent.agg(F.min("ingestion_ts")).scalar()
     latest = latest_snapshot(_known(history))
     return latest.filter(F.col("ingestion_ts") >= cutoff)
+
+
+def volume_profile(history: DataFrame) -> DataFrame:
+    """Per asset and hour of day: snapshots, summed volume and its share of the asset's whole volume."""
+    # The text of a zone-less timestamp holds its hour unshifted in any session time zone.
+    hour = F.substring(F.col("ingestion_ts").cast("string"), 12, 2).cast("int")
+    hours = history.groupBy("coin_id", hour.alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("snapshots"), F.sum("total_volume").alias("hour_volume")
+    )
+    total = F.sum("hour_volume").over(Window.partitionBy("coin_id"))
+    return hours.withColumn("volume_share", F.when(total != 0, F.col("hour_volume") / total))
+
+
+def shared_symbols(history: DataFrame) -> DataFrame:
+    """Symbols, compared in canonical form, that two or more assets have carried."""
+    pairs = history.filter(F.col("coin_id").isNotNull() & F.col("symbol").isNotNull()).select("coin_id", "symbol").distinct()
+    carried = pairs.select("coin_id", canonical_text("symbol", lower=True).alias("symbol")).filter(F.col("symbol") != "").distinct()
+    assets = carried.groupBy("symbol").agg(F.count(F.lit(1)).alias("assets"), F.sort_array(F.collect_list("coin_id")).alias("coin_ids"))
+    return assets.filter(F.col("assets") >= 2)
+
+
+def max_drawdown(history: DataFrame) -> DataFrame:
+    """Each asset's deepest fall of the daily close from an earlier high, and whether the price came back."""
+    days = Window.partitionBy("coin_id").orderBy(DAY)
+    so_far, later = days.rowsBetween(Window.unboundedPreceding, 0), days.rowsBetween(1, Window.unboundedFollowing)
+    falls = daily_close(history).withColumn("_high", F.max("close").over(so_far))
+    falls = falls.select(
+        "coin_id", F.col(DAY).alias("trough_date"), (1 - F.col("close") / F.col("_high")).alias("max_drawdown"),
+        F.max(F.when(F.col("close") == F.col("_high"), F.col(DAY))).over(so_far).alias("peak_date"),
+        F.coalesce(F.max("close").over(later) >= F.col("_high"), F.lit(False)).alias("recovered"),
+    )
+    deepest = Window.partitionBy("coin_id").orderBy(F.desc("max_drawdown"), "trough_date")
+    one = falls.withColumn("_n", F.row_number().over(deepest)).filter(F.col("_n") == 1)
+    fell = lambda name: F.when(F.col("max_drawdown") > 0, F.col(name)).alias(name)
+    return one.select("coin_id", "max_drawdown", fell("trough_date"), fell("peak_date"), fell("recovered"))

@@ -199,3 +199,38 @@ def key_drift(envelopes: DataFrame) -> DataFrame:
         F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
     )
     return out.withColumn("required", F.col("key_name").isin(*REQUIRED_ASSET_KEYS))
+
+
+def run_report(outcomes: DataFrame, history: DataFrame) -> DataFrame:
+    """Per fetched run: the step that stops it, the pages at fault, and the keys it brings to the history.
+
+    ``outcomes`` holds each page's outcome and body.  A run stops at ``extract`` when a page is not
+    accepted, else at ``transform`` when a page holds a defective element.
+    """
+    accepted = F.col("outcome") == "accepted"
+    pages = with_page_checks(outcomes.withColumn("data", F.when(accepted, F.col("body"))).drop("body"))
+    defective = accepted & F.col("defect").isNotNull()
+    at_fault = lambda bad: F.sort_array(F.collect_set(F.when(bad, F.col("page_number"))))
+    runs = pages.groupBy("run_id").agg(
+        F.max("batch_ts").alias("batch_ts"), at_fault(~accepted).alias("_missing"), at_fault(defective).alias("_defective"),
+        F.min(F.when(~accepted, F.struct("page_number", "outcome")))["outcome"].alias("_outcome"),
+    )
+    extract, transform = F.size("_missing") > 0, F.size("_defective") > 0
+    runs = runs.select(
+        "run_id", "batch_ts",
+        F.when(extract, F.lit("extract")).when(transform, F.lit("transform")).alias("failed_step"),
+        F.when(extract, F.col("_missing")).otherwise(F.col("_defective")).alias("failed_pages"),
+        F.when(extract, F.col("_outcome")).when(transform, F.lit("bad_asset")).alias("reason"),
+    )
+    loaded = runs.filter(F.col("failed_step").isNull()).select("run_id")
+    assets = pages.join(loaded, "run_id", "left_semi").select("run_id", F.col("batch_ts").alias("ingestion_ts"), F.explode("_assets").alias("obj"))
+    keys = assets.groupBy("run_id", "ingestion_ts", F.col("obj")["id"].alias("coin_id")).agg(F.count(F.lit(1)).alias("_n"))
+    held = history.select("coin_id", "ingestion_ts").join(keys, ["coin_id", "ingestion_ts"], "left_semi").distinct()
+    keys = keys.join(held.withColumn("_held", F.lit(True)), ["coin_id", "ingestion_ts"], "left")
+    named = F.col("coin_id").isNotNull()
+    brought = keys.groupBy("run_id").agg(
+        F.count(F.when(named & F.col("_held").isNull(), 1)).alias("new_keys"),
+        F.count(F.when(named & F.col("_held"), 1)).alias("updated_keys"),
+        F.coalesce(F.sum(F.when(~named, F.col("_n"))), F.lit(0)).alias("null_ids"),
+    )
+    return runs.join(brought, "run_id", "left")

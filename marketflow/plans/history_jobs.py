@@ -124,6 +124,18 @@ def history_range(spark: SparkSession, sf_dir: str, start: str = RANGE_START, en
     return tables.read_history(spark, path, start, end)
 
 
+def intraday_volume_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return ops.volume_profile(_history(spark, sf_dir))
+
+
+def shared_symbols(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return ops.shared_symbols(_history(spark, sf_dir))
+
+
+def max_drawdown_per_coin(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return ops.max_drawdown(_history(spark, sf_dir))
+
+
 # ---- reference SQL (DuckDB) over the input tables ---------------------------
 
 COIN_FIRST_LAST_SEEN_SQL = """
@@ -350,3 +362,26 @@ l AS (SELECT coin_id, symbol, name, current_price, market_cap, total_volume, ing
         FROM market_history WHERE coin_id IS NOT NULL) WHERE r = 1)
 SELECT * FROM l WHERE ingestion_ts >= (SELECT min(ingestion_ts) FROM runs)
 """
+
+INTRADAY_VOLUME_PROFILE_SQL = """
+SELECT coin_id, CAST(hour(ingestion_ts) AS INTEGER) AS hour_of_day, count(*) AS snapshots, sum(total_volume) AS hour_volume,
+       sum(total_volume) / nullif(sum(sum(total_volume)) OVER (PARTITION BY coin_id), 0) AS volume_share
+FROM market_history GROUP BY 1, 2
+"""
+
+SHARED_SYMBOLS_SQL = """
+SELECT symbol, count(DISTINCT coin_id) AS assets, list(DISTINCT coin_id ORDER BY coin_id) AS coin_ids
+FROM (SELECT coin_id, lower(trim(nfc_normalize(symbol))) AS symbol FROM market_history)
+WHERE coin_id IS NOT NULL AND symbol <> '' GROUP BY 1 HAVING count(DISTINCT coin_id) > 1
+"""
+
+MAX_DRAWDOWN_PER_COIN_SQL = f"""
+WITH {_RETURNS},
+h AS (SELECT coin_id, d, close AS p, max(close) OVER (PARTITION BY coin_id ORDER BY d) AS high FROM c),
+f AS (SELECT coin_id, max(1 - p / high) AS dd FROM h GROUP BY 1),
+t AS (SELECT h.coin_id, f.dd, min(h.d) AS trough, min_by(h.high, h.d) AS high FROM h JOIN f ON h.coin_id = f.coin_id AND 1 - h.p / h.high = f.dd GROUP BY ALL)
+SELECT coin_id, dd AS max_drawdown, CASE WHEN dd > 0 THEN trough END AS trough_date,
+       CASE WHEN dd > 0 THEN (SELECT max(d) FROM h WHERE h.coin_id = t.coin_id AND h.d < t.trough AND h.p = t.high) END AS peak_date,
+       CASE WHEN dd > 0 THEN EXISTS (SELECT 1 FROM h WHERE h.coin_id = t.coin_id AND h.d > t.trough AND h.p >= t.high) END AS recovered
+FROM t
+"""

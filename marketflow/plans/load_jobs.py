@@ -24,7 +24,8 @@ def load_into_history(
     row per key, the lowest page (``on_duplicate="first_page"``), or the load
     stops before writing if a key occurs twice (``on_duplicate="error"``).
     Only the touched days' partitions are read and replaced, and a repeated
-    load leaves them unchanged.  Returns the rows that were merged.
+    load leaves them unchanged.  An interrupted earlier load is finished
+    first.  Returns the rows that were merged.
     """
     if on_duplicate == "error":
         dupes = merge.duplicate_stage_keys(stage).limit(5).collect()
@@ -32,6 +33,7 @@ def load_into_history(
             raise ValueError(f"stage holds repeated keys, e.g. {[(r.coin_id, str(r.ingestion_ts)) for r in dupes]}")
     elif on_duplicate != "first_page":
         raise ValueError(f"on_duplicate must be 'first_page' or 'error', not {on_duplicate!r}")
+    tables.finish_overwrite(spark, history_path)
     # The incoming rows feed several branches below; compute them once.
     stage = tables.materialize(tables.snapshot_frame(stage), "load_input")
     rejected = merge.null_key_rows(stage)

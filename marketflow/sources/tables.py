@@ -14,13 +14,14 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.functions.timefmt import calendar_date
 from marketflow.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_DDL
-from marketflow.session import fresh_dir, remove_own_dir, work_root
+from marketflow.session import child_names, fresh_dir, path_exists, remove_own_dir, work_root, write_marker
 
 DAY_COLUMN = "ingestion_date"
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -143,23 +144,44 @@ def read_days(spark: SparkSession, path: str, days: DataFrame | list[dt.date]) -
 def overwrite_days(df: DataFrame, path: str) -> None:
     """Replace exactly the day partitions present in ``df`` (which carries ``ingestion_date``).
 
-    ``df`` may read from ``path`` itself, so it is first written to a scratch
-    table in the shared work folder; the overwrite then reads that table and
-    never deletes files the new content still depends on.  The scratch table
-    is removed afterwards.
+    ``df`` may read from ``path`` itself, and an overwrite deletes old files before the new ones
+    arrive.  So the new content is first written beside the history, in ``<path>.loads``.  If the
+    overwrite is interrupted, that copy is complete and :func:`finish_overwrite` applies it; the
+    copy is removed once its days are in place.
     """
     spark = df.sparkSession
-    scratch = fresh_dir(spark, "scratch")
-    df.select(*SNAPSHOT_COLUMNS, DAY_COLUMN).write.mode("overwrite").parquet(scratch)
-    frozen = spark.read.schema(f"{SNAPSHOT_DDL}, {DAY_COLUMN} DATE").parquet(scratch)
+    copy = f"{_loads(path)}/{uuid.uuid4().hex}"
+    df.select(*SNAPSHOT_COLUMNS, DAY_COLUMN).write.parquet(copy)
+    _replace_days(spark, copy, path)
+    remove_own_dir(spark, copy)
+
+
+def _loads(path: str) -> str:
+    return f"{path.rstrip('/')}.loads"
+
+
+def _replace_days(spark: SparkSession, copy: str, path: str) -> None:
     (
-        frozen.hint("rebalance", DAY_COLUMN)
+        spark.read.schema(f"{SNAPSHOT_DDL}, {DAY_COLUMN} DATE").parquet(copy).hint("rebalance", DAY_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY_COLUMN)
         .parquet(path)
     )
-    remove_own_dir(spark, scratch)
+
+
+def finish_overwrite(spark: SparkSession, path: str) -> None:
+    """Apply the new days of an interrupted :func:`overwrite_days`; every load starts with this.
+
+    A copy without ``_SUCCESS`` never reached the overwrite and is left alone.  An applied copy is
+    marked as done, not removed, since another run made it.
+    """
+    names = child_names(spark, _loads(path))
+    for name in names:
+        copy = f"{_loads(path)}/{name}"
+        if not name.endswith(".done") and f"{name}.done" not in names and path_exists(spark, f"{copy}/_SUCCESS"):
+            _replace_days(spark, copy, path)
+            write_marker(spark, f"{copy}.done")
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

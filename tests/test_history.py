@@ -26,6 +26,9 @@ CASES = [
     ("write_partitioned_history", hj.WRITE_PARTITIONED_HISTORY_SQL),
     ("market_breadth_daily", hj.MARKET_BREADTH_DAILY_SQL),
     ("latest_active_per_coin", hj.LATEST_ACTIVE_PER_COIN_SQL),
+    ("intraday_volume_profile", hj.INTRADAY_VOLUME_PROFILE_SQL),
+    ("shared_symbols", hj.SHARED_SYMBOLS_SQL),
+    ("max_drawdown_per_coin", hj.MAX_DRAWDOWN_PER_COIN_SQL),
 ]
 
 
