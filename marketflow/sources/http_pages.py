@@ -42,9 +42,11 @@ def urllib_transport(url: str, params: dict, timeout: float) -> tuple[int, str]:
         return err.code, err.read().decode("utf-8", errors="replace")
 
 
-class _Page(InputPartition):
-    def __init__(self, page: int):
-        self.page = page
+class _Pages(InputPartition):
+    """Pages that one task requests in turn."""
+
+    def __init__(self, pages: list[int]):
+        self.pages = pages
 
 
 def fetch_page(transport: Transport, url: str, params: dict, page: int, max_attempts: int, pause_s: float,
@@ -74,16 +76,19 @@ def paged_source(transport: Transport = urllib_transport) -> type[DataSource]:
             self.pages = [int(p) for p in options["pages"].split(",")]
             self.max_attempts = int(options.get("max_attempts", "3"))
             self.pause_s = float(options.get("pause_s", "5"))
+            self.max_parallel = max(1, int(options.get("max_parallel", "1")))
             self.timeout = float(options.get("timeout_s", "30"))
             self.run_id = options["run_id"]
             self.batch_ts = dt.datetime.fromisoformat(options["batch_ts"])
 
         def partitions(self):
-            return [_Page(p) for p in self.pages]
+            n = min(self.max_parallel, len(self.pages))
+            return [_Pages(self.pages[i::n]) for i in range(n)]
 
-        def read(self, partition: _Page):
-            yield from fetch_page(transport, self.url, self.params, partition.page, self.max_attempts,
-                                  self.pause_s, self.timeout, self.run_id, self.batch_ts)
+        def read(self, partition: _Pages):
+            for page in partition.pages:
+                yield from fetch_page(transport, self.url, self.params, page, self.max_attempts,
+                                      self.pause_s, self.timeout, self.run_id, self.batch_ts)
 
     class PagedSource(DataSource):
         @classmethod
@@ -110,8 +115,14 @@ def read_pages(
     max_attempts: int = 3,
     pause_s: float = 5.0,
     timeout_s: float = 30.0,
+    max_parallel: int = 1,
 ) -> DataFrame:
-    """Fetch log rows for one run.  ``batch_ts`` is the run's single clock reading."""
+    """Fetch log rows for one run.  ``batch_ts`` is the run's single clock reading.
+
+    At most ``max_parallel`` requests are under way at a time.  Each of that many tasks asks for
+    its pages in turn and pauses ``pause_s`` seconds after every success, which keeps the API from
+    throttling.
+    """
     spark.dataSource.register(paged_source(transport))
     return (
         spark.read.format("marketflow_pages")
@@ -123,5 +134,6 @@ def read_pages(
         .option("max_attempts", str(max_attempts))
         .option("pause_s", str(pause_s))
         .option("timeout_s", str(timeout_s))
+        .option("max_parallel", str(max_parallel))
         .load()
     )

@@ -55,3 +55,12 @@ def test_pages_attempts_and_outcomes(spark):
     decisions = fetch.run_decisions(fetch.page_outcomes(rows)).collect()[0]
     assert decisions.status == "rejected" and decisions.failed_page == 3 and decisions.reason == "failed"
     assert rows.select("batch_ts").distinct().collect()[0][0] == ts
+
+
+def test_pages_are_requested_in_turn_with_pauses(spark):
+    args = spark, "https://api.example.invalid/markets", {}, [1, 6, 1, 6], "manual__test", dt.datetime(2024, 3, 10)
+    one = read_pages(*args, transport=scripted, pause_s=0.2)
+    assert one.rdd.getNumPartitions() == 1
+    times = [r.requested_ts for r in one.collect()]
+    assert len(times) == 4 and all((b - a).total_seconds() >= 0.2 for a, b in zip(times, times[1:]))
+    assert read_pages(*args, transport=scripted, max_parallel=3).rdd.getNumPartitions() == 3
