@@ -91,7 +91,6 @@ def pack_documents(docs: DataFrame, key: str, source: str, size: Column, cluster
     """
     items = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), size.alias("size"), cluster.alias("cluster"))
     groups = max(1, -(-docs.count() // GROUP))
-    # Copies of one row, which share a key, are spread by their cluster's hash with it.
     items = items.withColumn("group", F.pmod(F.xxhash64("key", F.lit("group")), F.lit(groups)))
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
