@@ -9,9 +9,8 @@ from marketflow.functions.jsontext import array_length
 from marketflow.functions.timefmt import epoch_micros, parse_iso
 from marketflow.operators.history import market_rows
 from marketflow.operators.merge import matched_history
-from marketflow.operators.payload import BATCH, accepted_elements_with_batch, batch_defects, distinct_envelopes
-
-HOUR_MICROS = 3_600_000_000
+from marketflow.operators.payload import BATCH, distinct_envelopes
+from marketflow.operators.sequence import sum_before
 
 
 def batches(bronze: DataFrame) -> DataFrame:
@@ -24,26 +23,19 @@ def batches(bronze: DataFrame) -> DataFrame:
 def late_batches(bronze: DataFrame) -> DataFrame:
     """Batches that landed after a batch with a later snapshot time had landed, with how many did.
 
-    A counted batch ``j`` of batch ``i`` has ``ing_i < ing_j`` and
-    ``landed_j < landed_i``.  Since ``ing_j <= landed_j + skew`` (``skew``
-    being the largest lead of any snapshot time over its landing), ``ing_j``
-    lies in ``(ing_i, landed_i + skew)``.  Each batch is expanded over the
-    hour buckets of that window and equi-joined with batches by the hour of
-    their snapshot time, a range join without a cross product.
+    No pairs are formed.  Two snapshot times, as binary numbers, agree down to some bit, where the
+    later one has a 1 and the earlier a 0.  So each batch is entered once per bit under the bits above
+    it, and a batch with a 0 counts those with a 1 that landed before it; every pair meets once.
     """
     b = batches(bronze)
-    lead = F.greatest(epoch_micros("ingestion_ts") - epoch_micros("landed_ts"), F.lit(0))
-    skew = b.agg(F.coalesce(F.max(lead), F.lit(0))).scalar()
-    start = F.floor(epoch_micros("ingestion_ts") / HOUR_MICROS)
-    stop = F.floor((epoch_micros("landed_ts") + skew) / HOUR_MICROS)
-    queries = b.select(BATCH, "ingestion_ts", "landed_ts", F.explode(F.sequence(start, F.greatest(start, stop))).alias("_h"))
-    points = b.select(
-        F.col(BATCH).alias("_k"), F.col("ingestion_ts").alias("_ing"), F.col("landed_ts").alias("_landed"),
-        F.floor(epoch_micros("ingestion_ts") / HOUR_MICROS).alias("_h"),
+    first, last = b.agg(F.min(epoch_micros("ingestion_ts"))).scalar(), b.agg(F.max(epoch_micros("ingestion_ts"))).scalar()
+    time, bits = epoch_micros("ingestion_ts") - first, F.length(F.bin(last - first))
+    entries = b.select(BATCH, "landed_ts", time.alias("_time"), F.explode(F.sequence(F.lit(0), bits - 1)).alias("_bit"))
+    entries = entries.select(
+        BATCH, "landed_ts", "_bit", F.expr("shiftright(_time, _bit + 1)").alias("_above"), F.expr("shiftright(_time, _bit) & 1").alias("_one")
     )
-    newer = queries.join(points, "_h").filter(
-        (F.col("_ing") > F.col("ingestion_ts")) & (F.col("_landed") < F.col("landed_ts"))
-    ).groupBy(BATCH).agg(F.count(F.lit(1)).alias("newer_landed_before"))
+    counted = sum_before(entries, ["_bit", "_above"], "landed_ts", "_one", "_before").filter("_one = 0 and _before > 0")
+    newer = counted.groupBy(BATCH).agg(F.sum("_before").alias("newer_landed_before"))
     delay = F.floor((epoch_micros("landed_ts") - epoch_micros("ingestion_ts")) / 1_000_000).cast("bigint")
     return b.join(newer, BATCH).select(BATCH, "ingestion_ts", "landed_ts", delay.alias("delay_seconds"), "newer_landed_before")
 
@@ -67,19 +59,19 @@ def reconciliation(bronze: DataFrame, history: DataFrame) -> DataFrame:
     return out.select(BATCH, "ingestion_ts", "pages", "bad_pages", "bronze_assets", "history_rows", status.alias("status"))
 
 
-def load_status(bronze: DataFrame, history: DataFrame) -> DataFrame:
-    """Per batch: accepted or not, its keys, how many the history holds, and whether to (re)load it."""
-    times = distinct_envelopes(bronze).groupBy(BATCH).agg(F.min(parse_iso("ingestion_ts")).alias("ingestion_ts"))
-    rejected = batch_defects(bronze).select(BATCH, F.lit(True).alias("_rejected"))
-    keys = accepted_elements_with_batch(bronze).filter(F.col("coin_id").isNotNull()).select(
-        BATCH, "coin_id", "ingestion_ts"
-    ).distinct()
+def load_status(typed: DataFrame, history: DataFrame) -> DataFrame:
+    """Per batch: accepted or not, its keys, how many the history holds, and whether to (re)load it.
+
+    ``typed`` is the table of :func:`marketflow.operators.payload.typed_batches`.
+    """
+    times = typed.groupBy(BATCH).agg(F.min("ingestion_ts").alias("ingestion_ts"), F.max(F.col("defect").isNotNull()).alias("_rejected"))
+    keys = typed.filter(F.col("coin_id").isNotNull()).select(BATCH, "coin_id", "ingestion_ts").distinct()
     known = matched_history(history, keys).select("coin_id", "ingestion_ts").distinct().withColumn("_in", F.lit(1))
     counts = keys.join(known, ["coin_id", "ingestion_ts"], "left").groupBy(BATCH).agg(
         F.count(F.lit(1)).alias("_keys"), F.count("_in").alias("_loaded")
     )
-    out = times.join(rejected, BATCH, "left").join(counts, BATCH, "left")
-    accepted = F.col("_rejected").isNull()
+    out = times.join(counts, BATCH, "left")
+    accepted = ~F.col("_rejected")
     batch_keys = F.when(accepted, F.coalesce("_keys", F.lit(0))).cast("bigint")
     loaded_keys = F.when(accepted, F.coalesce("_loaded", F.lit(0))).cast("bigint")
     out = out.select(BATCH, "ingestion_ts", accepted.alias("accepted"), batch_keys.alias("batch_keys"), loaded_keys.alias("loaded_keys"))

@@ -205,15 +205,37 @@ def top_volume(history: DataFrame, top: int = 10) -> DataFrame:
     return ranked.filter(F.col("vol_rank") <= top)
 
 
-def market_cap_share(history: DataFrame) -> DataFrame:
-    """Each asset's share of the day's total cap, from its last known cap that day."""
+def daily_cap(history: DataFrame) -> DataFrame:
+    """Per (asset, day): ``day_cap``, the last known market cap of the day; the largest if several are tied."""
     rows = _with_day(_known(history).filter(F.col("market_cap").isNotNull()))
     last = pick_row(rows, ["coin_id", DAY], [F.col("ingestion_ts"), F.col("market_cap")], ["coin_id", DAY, "market_cap"])
-    total = F.sum("market_cap").over(Window.partitionBy(DAY))
-    return last.select(
-        DAY, "coin_id", F.col("market_cap").alias("day_cap"),
-        F.when(total != 0, F.col("market_cap") / total).alias("share"),
+    return last.withColumnRenamed("market_cap", "day_cap")
+
+
+def market_cap_share(history: DataFrame) -> DataFrame:
+    """Each asset's share of the day's total cap, from its last known cap that day."""
+    total = F.sum("day_cap").over(Window.partitionBy(DAY))
+    return daily_cap(history).select(DAY, "coin_id", "day_cap", F.when(total != 0, F.col("day_cap") / total).alias("share"))
+
+
+def market_index(history: DataFrame) -> DataFrame:
+    """Daily index of the whole market, 100 on the first day, weighted by market cap.
+
+    Each day's growth compares only the assets with a cap on that day and on the market's day
+    before it, so an asset that lists, leaves or lacks a value doesn't move the index.
+    """
+    caps = materialize(daily_cap(history), "daily_cap")
+    # One row per calendar day: these windows run over a table as long as the calendar.
+    calendar = Window.partitionBy(F.lit(0)).orderBy(DAY)
+    days = caps.select(DAY).distinct().withColumn("_before", F.lag(DAY).over(calendar))
+    own = Window.partitionBy("coin_id").orderBy(DAY)
+    moves = caps.select(DAY, "day_cap", F.lag(DAY).over(own).alias("_day"), F.lag("day_cap").over(own).alias("_cap"))
+    both = moves.join(days, DAY).filter(F.col("_day") == F.col("_before")).groupBy(DAY).agg(
+        F.count(F.lit(1)).alias("common_assets"), F.try_divide(F.sum("day_cap"), F.sum("_cap")).alias("growth")
     )
+    out = days.join(both, DAY, "left")
+    level = 100 * F.product(F.coalesce("growth", F.lit(1.0))).over(calendar)
+    return out.select(DAY, F.coalesce("common_assets", F.lit(0)).alias("common_assets"), "growth", level.alias("index_value"))
 
 
 def price_ohlc(history: DataFrame) -> DataFrame:
@@ -285,7 +307,7 @@ def return_correlations(history: DataFrame, n: int = 50) -> DataFrame:
     ``n * (n - 1) / 2``; the pair statistics are plain aggregates.
     """
     top = largest_assets(history, n)
-    rets = daily_log_returns(history).join(F.broadcast(top), "coin_id")
+    rets = daily_log_returns(history.join(F.broadcast(top), "coin_id", "left_semi"))
     a = rets.select(F.col("coin_id").alias("coin_a"), DAY, F.col("ret").alias("ra"))
     b = rets.select(F.col("coin_id").alias("coin_b"), DAY, F.col("ret").alias("rb"))
     pairs = a.join(b, DAY).filter(F.col("coin_a") < F.col("coin_b"))

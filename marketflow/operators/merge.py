@@ -11,12 +11,16 @@ a null join key would hash to.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.functions.timefmt import calendar_date
 from marketflow.operators.history import duplicate_keys_audit
 from marketflow.operators.pick import lowest_page_per_key
 from marketflow.schemas import KEY_COLUMNS, SNAPSHOT_COLUMNS, VALUE_COLUMNS
+from marketflow.sources.tables import touched_days, with_day
 
 
 def null_key_rows(stage: DataFrame) -> DataFrame:
@@ -38,13 +42,25 @@ def duplicate_stage_keys(stage: DataFrame) -> DataFrame:
     return audit.withColumnRenamed("identical", "same_values")
 
 
-def matched_history(history: DataFrame, keys: DataFrame) -> DataFrame:
+def on_days(days: list[dt.date]) -> Column:
+    """Whether a row's snapshot time is on one of the days; the span they cover also reaches the scan's statistics."""
+    if not days:
+        return F.lit(False)
+    start, end = (F.lit(day).cast("timestamp_ntz") for day in (min(days), max(days) + dt.timedelta(1)))
+    time = F.col("ingestion_ts")
+    return (time >= start) & (time < end) & calendar_date("ingestion_ts").isin(sorted(days))
+
+
+def matched_history(history: DataFrame, keys: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
     """History rows whose key is among ``keys``.
 
-    A semi join with the (small) key set as its build side: the history is
-    only scanned and filtered, never shuffled as a whole.
+    A key can only match on its own day, so just the history of the keys' days takes part in the
+    join.  ``days`` are worked out from ``keys`` if not given: one per calendar day.
     """
-    return history.filter(F.col("coin_id").isNotNull()).join(keys.select(*KEY_COLUMNS), KEY_COLUMNS, "left_semi")
+    if days is None:
+        days = touched_days(with_day(keys))
+    known = history.filter(F.col("coin_id").isNotNull() & on_days(days))
+    return known.join(keys.select(*KEY_COLUMNS), KEY_COLUMNS, "left_semi")
 
 
 def _history_keys(history: DataFrame, keys: DataFrame) -> DataFrame:
@@ -52,16 +68,19 @@ def _history_keys(history: DataFrame, keys: DataFrame) -> DataFrame:
     return matched_history(history, keys).groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("history_rows"))
 
 
-def upsert(history: DataFrame, source: DataFrame) -> DataFrame:
+def upsert(history: DataFrame, source: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
     """Merge ``source`` into ``history`` by plain key equality and return the merged rows.
 
     ``source`` should hold one row per non-null key (see :func:`dedupe_first_page`);
-    its null-key rows never match and are appended as they are.
+    its null-key rows never match and are appended as they are.  History rows of days
+    without source rows pass through unjoined; ``days`` are those of ``source``, if known.
     """
     hist = history.select(*SNAPSHOT_COLUMNS)
     src = source.select(*SNAPSHOT_COLUMNS)
-    hist_null = hist.filter(F.col("coin_id").isNull())
-    hist_known = hist.filter(F.col("coin_id").isNotNull())
+    if days is None:
+        days = touched_days(with_day(src.filter(F.col("coin_id").isNotNull())))
+    touched = F.col("coin_id").isNotNull() & on_days(days)
+    hist_known, hist_rest = hist.filter(touched), hist.filter(~touched)
     src_null = src.filter(F.col("coin_id").isNull())
     src_known = src.filter(F.col("coin_id").isNotNull())
     incoming = src_known.select(*KEY_COLUMNS, *[F.col(c).alias(f"_s_{c}") for c in VALUE_COLUMNS], F.lit(True).alias("_m"))
@@ -71,9 +90,9 @@ def upsert(history: DataFrame, source: DataFrame) -> DataFrame:
         *[F.when(F.col("_m"), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) for c in VALUE_COLUMNS],
     ).select(*SNAPSHOT_COLUMNS)
     # Keys already present are found from the history side, so the anti join runs against that small set.
-    present = matched_history(hist_known, src_known).select(*KEY_COLUMNS).distinct()
+    present = matched_history(hist_known, src_known, days).select(*KEY_COLUMNS).distinct()
     inserted = src_known.join(present, KEY_COLUMNS, "left_anti")
-    return updated.unionByName(hist_null).unionByName(inserted.select(*SNAPSHOT_COLUMNS)).unionByName(src_null)
+    return updated.unionByName(hist_rest).unionByName(inserted.select(*SNAPSHOT_COLUMNS)).unionByName(src_null)
 
 
 def matched_rows(history: DataFrame, stage: DataFrame) -> DataFrame:

@@ -21,7 +21,9 @@ from marketflow.functions.jsontext import (
     BARE_NAN_TEXT, is_json, measure_converts, measure_value, missing_keys, parse_assets,
 )
 from marketflow.functions.timefmt import calendar_date, parse_iso
+from marketflow.operators.pick import lowest_page_per_key
 from marketflow.schemas import MEASURE_COLUMNS, REQUIRED_ASSET_KEYS, SNAPSHOT_COLUMNS
+from marketflow.sources.tables import materialize
 
 BATCH = "object_key"
 FIELD_OF_KEY = {"id": "coin_id"}
@@ -117,15 +119,15 @@ def type_errors(envelopes: DataFrame) -> DataFrame:
     return bad.select(BATCH, "page_number", "position", F.col("c.field").alias("field"), F.col("c.raw").alias("raw_value"))
 
 
-def typed_rows(e: DataFrame) -> DataFrame:
-    """Stage rows from element rows: strings as given, measures as doubles, timestamp parsed."""
+def typed_rows(e: DataFrame, *more: str) -> DataFrame:
+    """Stage rows from element rows: strings as given, measures as doubles, timestamp parsed; then the ``more`` columns."""
     obj = F.col("obj")
     return e.select(
         obj["id"].alias("coin_id"), obj["symbol"].alias("symbol"), obj["name"].alias("name"),
         *[measure_value(obj[m]).alias(m) for m in MEASURE_COLUMNS],
         F.col("page_number").cast("int").alias("page_number"),
         parse_iso("ingestion_ts").alias("ingestion_ts"),
-        "source",
+        "source", *more,
     )
 
 
@@ -144,50 +146,72 @@ def enforce_types(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
 def batch_defects(envelopes: DataFrame) -> DataFrame:
     """Per batch with a defective page: its time, lowest defective page, that page's defect, defect count."""
     checked = with_page_checks(distinct_envelopes(envelopes)).drop("_assets", "data")
-    bad = checked.filter(F.col("defect").isNotNull())
-    return bad.groupBy(BATCH).agg(
-        F.min(parse_iso("ingestion_ts")).alias("ingestion_ts"),
+    return _first_defects(checked.withColumn("ingestion_ts", parse_iso("ingestion_ts")))
+
+
+def _first_defects(pages: DataFrame) -> DataFrame:
+    return pages.filter(F.col("defect").isNotNull()).groupBy(BATCH).agg(
+        F.min("ingestion_ts").alias("ingestion_ts"),
         F.min(F.struct("page_number", "defect")).alias("_first"),
         F.count(F.lit(1)).alias("defect_pages"),
     ).select(BATCH, "ingestion_ts", F.col("_first.page_number").alias("page_number"),
              F.col("_first.defect").alias("reason"), "defect_pages")
 
 
-def _accepted_elements(envelopes: DataFrame) -> DataFrame:
-    """Element rows of batches without a defective page; each page is parsed once.
+def judged_pages(envelopes: DataFrame) -> DataFrame:
+    """Distinct envelopes with their checks and ``rejected``: whether any page of their batch is defective.
 
-    The verdict per batch is a window over the batch's pages, a group as
-    small as one run's page count.
+    The raw text is shuffled by batch once; copies are dropped, pages parsed and batches judged
+    where they then are.  A batch is as small as one run's pages.
     """
-    checked = with_page_checks(distinct_envelopes(envelopes))
-    bad = F.max(F.col("defect").isNotNull().cast("int")).over(Window.partitionBy(BATCH))
-    good = checked.withColumn("_bad", bad).filter(F.col("_bad") == 0)
-    return good.select(
-        BATCH, "page_number", "ingestion_ts", "source", F.posexplode("_assets").alias("_pos", "obj")
-    ).withColumn("position", (F.col("_pos") + 1).cast("int")).drop("_pos")
+    checked = with_page_checks(distinct_envelopes(envelopes.repartition(BATCH)))
+    return checked.withColumn("rejected", F.max(F.col("defect").isNotNull()).over(Window.partitionBy(BATCH)))
+
+
+def typed_batches(envelopes: DataFrame) -> DataFrame:
+    """Everything a load needs from the payloads, read once and stored as a scratch table.
+
+    One row per asset of the accepted batches (``is_asset``), and one per page that brings none,
+    with its ``defect`` if it has one.
+    """
+    assets = F.explode_outer(F.when(~F.col("rejected"), F.col("_assets")))
+    pages = judged_pages(envelopes).select(BATCH, "page_number", "ingestion_ts", "source", "defect", assets.alias("obj"))
+    return materialize(typed_rows(pages.withColumn("is_asset", F.col("obj").isNotNull()), BATCH, "defect", "is_asset"), "typed_batches")
 
 
 def accepted_batches(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stage rows of batches without any page defect, and the rejected batches with their reason."""
-    rows = typed_rows(_accepted_elements(envelopes)).select(*SNAPSHOT_COLUMNS)
-    return rows, batch_defects(envelopes)
+    typed = typed_batches(envelopes)
+    return typed.filter("is_asset").select(*SNAPSHOT_COLUMNS), _first_defects(typed)
+
 
+def _number(raw) -> F.Column:
+    return F.when(measure_converts(raw), measure_value(raw))
 
-def accepted_elements_with_batch(envelopes: DataFrame) -> DataFrame:
-    """Typed rows of accepted batches, each with its ``object_key``."""
-    return _typed_with_batch(_accepted_elements(envelopes))
 
+def _nested(raw, opening: str, kind: str) -> F.Column:
+    """A nested value, which arrives as JSON text; null if it is of another kind."""
+    return F.when(raw.startswith(opening), F.from_json(raw, kind))
 
-def _typed_with_batch(e: DataFrame) -> DataFrame:
+
+def extra_fields(envelopes: DataFrame) -> DataFrame:
+    """Fields of the accepted assets that the history doesn't keep, one row per asset and snapshot time.
+
+    Of an asset served on several pages the lowest page counts.  A value that is absent or of an
+    unexpected kind is null, since the source may change these fields at will.
+    """
+    rows = judged_pages(envelopes).filter(~F.col("rejected")).select(
+        parse_iso("ingestion_ts").alias("ingestion_ts"), "page_number", F.explode("_assets").alias("obj")
+    ).filter(F.col("obj")["id"].isNotNull())
     obj = F.col("obj")
-    return e.select(
-        BATCH,
-        obj["id"].alias("coin_id"), obj["symbol"].alias("symbol"), obj["name"].alias("name"),
-        *[measure_value(obj[m]).alias(m) for m in MEASURE_COLUMNS],
-        F.col("page_number").cast("int").alias("page_number"),
-        parse_iso("ingestion_ts").alias("ingestion_ts"),
-        "source",
+    rows = rows.withColumn("supply", _nested(obj["supply"], "{", "map<string,string>"))
+    fields = rows.select(
+        obj["id"].alias("coin_id"), "ingestion_ts", "page_number",
+        *[_number(obj[c]).alias(c) for c in ("high_24h", "low_24h", "change_pct_24h")],
+        *[_number(F.col("supply")[c]).alias(f"{c}_supply") for c in ("circulating", "total", "max")],
+        F.filter(_nested(obj["tags"], "[", "array<string>"), lambda x: x.isNotNull()).alias("tags"),
     )
+    return lowest_page_per_key(fields).drop("page_number")
 
 
 def key_drift(envelopes: DataFrame) -> DataFrame:

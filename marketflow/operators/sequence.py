@@ -109,6 +109,21 @@ def number_rows(
     return joined.withColumn(out, F.col("_local") + F.col("_offset")).drop("_local", "_offset", "_part")
 
 
+def sum_before(
+    df: DataFrame, keys: Sequence[str], order_col: str, value: str, out: str, hot_rows: int | None = None
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows with a strictly smaller ``order_col``, 0 if there is none."""
+    keys = list(keys)
+    tagged = split_hot_keys(df, keys, order_col, hot_rows=hot_rows)
+    below = Window.partitionBy(*keys, "_part").orderBy("_order").rangeBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_order", _ordering_number(df, order_col)).withColumn("_local", F.coalesce(F.sum(value).over(below), F.lit(0)))
+    sums = tagged.groupBy(*keys, "_part").agg(F.sum(value).alias("_sum"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*keys, "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
+    joined = _null_safe_join(local, offsets, keys + ["_part"])
+    return joined.withColumn(out, F.col("_local") + F.col("_offset")).drop("_local", "_offset", "_order", "_part")
+
+
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],

@@ -65,6 +65,11 @@ def payload_key_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return payload.key_drift(_bronze(spark, sf_dir))
 
 
+def backfill_payload_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily range, supply and tags of every landed asset, keyed like the history, which never kept them."""
+    return payload.extra_fields(_bronze(spark, sf_dir))
+
+
 def late_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bronze_audit.late_batches(_bronze(spark, sf_dir))
 
@@ -96,10 +101,10 @@ def resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     run = fresh_dir(spark, "resume")
     path = bootstrap_history(spark, sf_dir)
-    env = _bronze(spark, sf_dir)
-    status = bronze_audit.load_status(env, tables.read_history(spark, path)).checkpoint(eager=True)
+    typed = payload.typed_batches(_bronze(spark, sf_dir))
+    status = tables.materialize(bronze_audit.load_status(typed, tables.read_history(spark, path)), "load_status")
     todo = status.filter(F.col("status").isin("pending", "partial")).select(payload.BATCH)
-    load_into_history(spark, path, payload.accepted_batches(env.join(todo, payload.BATCH, "left_semi"))[0], f"{run}/quarantine")
+    load_into_history(spark, path, typed.filter("is_asset").join(todo, payload.BATCH, "left_semi"), f"{run}/quarantine")
     return status
 
 
@@ -231,6 +236,24 @@ WITH {_ELEMENTS}
 SELECT {_SNAPSHOT} FROM typed
 """
 
+
+
+def _number(path: str, name: str) -> str:
+    value = f"trim(json_extract_string(v, '{path}'))"
+    return (f"CASE WHEN json_type(v, '{path}') IN ('VARCHAR', 'DOUBLE', 'BIGINT', 'UBIGINT') AND regexp_matches({value}, '{_NUM}') "
+            f"THEN CAST({value} AS DOUBLE) END AS {name}")
+
+
+BACKFILL_PAYLOAD_FIELDS_SQL = f"""
+WITH {_ELEMENTS}
+SELECT json_extract_string(v, '$.id') AS coin_id, CAST(ingestion_ts AS TIMESTAMP) AS ingestion_ts,
+       {", ".join(_number(f"$.{c}", c) for c in ["high_24h", "low_24h", "change_pct_24h"])},
+       {", ".join(_number(f"$.supply.{c}", f"{c}_supply") for c in ["circulating", "total", "max"])},
+       CASE WHEN json_type(v, '$.tags') = 'ARRAY' THEN CAST(json_extract(v, '$.tags') AS VARCHAR[]) END AS tags
+FROM ef WHERE object_key NOT IN (SELECT object_key FROM rejected) AND json_extract_string(v, '$.id') IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY json_extract_string(v, '$.id'), ingestion_ts ORDER BY page_number) = 1
+"""
+
 PAYLOAD_KEY_DRIFT_SQL = f"""
 WITH {_ELEMENTS},
 kv AS (SELECT CAST(CAST(ingestion_ts AS TIMESTAMP) AS DATE) AS ingestion_date, k AS key_name,

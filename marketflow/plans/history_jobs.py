@@ -132,6 +132,10 @@ def shared_symbols(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ops.shared_symbols(_history(spark, sf_dir))
 
 
+def market_index_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return ops.market_index(_history(spark, sf_dir))
+
+
 def max_drawdown_per_coin(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ops.max_drawdown(_history(spark, sf_dir))
 
@@ -216,6 +220,15 @@ SELECT ingestion_date, coin_id, day_cap,
 FROM l
 """
 
+MARKET_INDEX_DAILY_SQL = f"""
+WITH l AS (SELECT ingestion_date, coin_id, day_cap FROM ({MARKET_CAP_SHARE_DAILY_SQL})),
+d AS (SELECT ingestion_date, lag(ingestion_date) OVER (ORDER BY ingestion_date) AS before FROM (SELECT DISTINCT ingestion_date FROM l)),
+g AS (SELECT d.ingestion_date, count(p.coin_id) AS common_assets,
+             sum(l.day_cap) FILTER (p.coin_id IS NOT NULL) / nullif(sum(p.day_cap), 0) AS growth
+      FROM d JOIN l USING (ingestion_date) LEFT JOIN l p ON p.ingestion_date = d.before AND p.coin_id = l.coin_id GROUP BY 1)
+SELECT *, 100 * product(coalesce(growth, 1)) OVER (ORDER BY ingestion_date) AS index_value FROM g
+"""
+
 MISSING_SNAPSHOT_DAYS_SQL = """
 WITH p AS (SELECT DISTINCT coin_id, CAST(ingestion_ts AS DATE) AS d FROM market_history WHERE coin_id IS NOT NULL),
 s AS (SELECT coin_id, min(d) AS d0, max(d) AS d1 FROM p GROUP BY 1),

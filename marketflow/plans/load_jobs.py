@@ -41,7 +41,7 @@ def load_into_history(
     kept = tables.with_day(merge.dedupe_first_page(stage))
     days = tables.touched_days(kept)
     current = tables.read_days(spark, history_path, days)
-    merged = tables.with_day(merge.upsert(current.drop(tables.DAY_COLUMN), kept.drop(tables.DAY_COLUMN)))
+    merged = tables.with_day(merge.upsert(current.drop(tables.DAY_COLUMN), kept.drop(tables.DAY_COLUMN), days))
     tables.overwrite_days(merged, history_path)
     return kept
 
@@ -131,11 +131,10 @@ def stage_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stage_overwrite(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the stage's batches one after another, each replacing the stage; return what it then holds."""
     stage = _read(spark, sf_dir, "market_stage")
-    path = f"{fresh_dir(spark, 'stage')}/market_stage"
-    name = f"stage_{path.rsplit('/', 2)[-2][:12]}"
-    batches = [r[0] for r in stage.select("ingestion_ts").distinct().orderBy("ingestion_ts").collect()]
-    for ts in batches:
-        tables.write_stage(stage.filter(F.col("ingestion_ts") == F.lit(ts)), path)
+    run = fresh_dir(spark, "stage")
+    path, name = f"{run}/market_stage", f"stage_{run.rsplit('/', 1)[-1][:12]}"
+    for batch in tables.split_batches(stage, f"{run}/batches"):
+        tables.write_stage(batch, path)
         tables.external_table(spark, name, path)
     return spark.table(name).select(*SNAPSHOT_COLUMNS)
 

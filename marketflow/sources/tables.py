@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.functions.timefmt import calendar_date
+from marketflow.functions.timefmt import calendar_date, epoch_micros
 from marketflow.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_DDL
 from marketflow.session import child_names, fresh_dir, path_exists, remove_own_dir, work_root, write_marker
 
@@ -156,6 +156,19 @@ def overwrite_days(df: DataFrame, path: str) -> None:
     remove_own_dir(spark, copy)
 
 
+def replace_days(df: DataFrame, path: str, days: list[dt.date]) -> None:
+    """Make ``days`` of a day-partitioned table hold just the rows of ``df``; a day without rows becomes empty.
+
+    ``df`` should be a stored table.  It must not read from ``path``, so that an interrupted call can
+    simply be repeated.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY_COLUMN).parquet(path)
+    held = child_names(df.sparkSession, path)
+    for day in set(days) - set(touched_days(df)):
+        if f"{DAY_COLUMN}={day}" in held:
+            df.limit(0).drop(DAY_COLUMN).write.mode("overwrite").parquet(f"{path}/{DAY_COLUMN}={day}")
+
+
 def _loads(path: str) -> str:
     return f"{path.rstrip('/')}.loads"
 
@@ -196,6 +209,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def split_batches(rows: DataFrame, path: str) -> list[DataFrame]:
+    """Store snapshot rows by snapshot time and return each time's rows, oldest first, to be read on their own.
+
+    The list has one entry per market run.
+    """
+    rows.withColumn("batch", epoch_micros("ingestion_ts")).write.mode("overwrite").partitionBy("batch").parquet(path)
+    times = sorted(int(name.removeprefix("batch=")) for name in child_names(rows.sparkSession, path) if name.startswith("batch="))
+    return [rows.sparkSession.read.schema(SNAPSHOT_DDL).parquet(f"{path}/batch={time}") for time in times]
+
+
 def append_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Append rows to a catalog table; not idempotent, like ``INSERT INTO``."""
     rows.write.insertInto(_ident(table))
@@ -236,7 +259,13 @@ def publish_table(df: DataFrame, name: str, env: str = "dev") -> str:
     ensure_schema(spark, f"{env}_gold")
     location = fresh_dir(spark, f"gold/{env}/{name}")
     df.write.mode("overwrite").parquet(location)
+    if spark.catalog.tableExists(full):
+        if spark.table(full).dtypes == df.dtypes:
+            # Readers find either the old or the new content, never no table.
+            spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(full)
+            return full
+        spark.sql(f"DROP TABLE {full}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
     spark.sql(f"CREATE TABLE {full} ({cols}) USING parquet LOCATION '{location}'")
     return full

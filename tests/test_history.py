@@ -28,6 +28,7 @@ CASES = [
     ("latest_active_per_coin", hj.LATEST_ACTIVE_PER_COIN_SQL),
     ("intraday_volume_profile", hj.INTRADAY_VOLUME_PROFILE_SQL),
     ("shared_symbols", hj.SHARED_SYMBOLS_SQL),
+    ("market_index_daily", hj.MARKET_INDEX_DAILY_SQL),
     ("max_drawdown_per_coin", hj.MAX_DRAWDOWN_PER_COIN_SQL),
 ]
 

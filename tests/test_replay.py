@@ -30,7 +30,7 @@ def test_stopped_load_resumes_to_the_full_replay(spark, small_dir):
     run = fresh_dir(spark, "resume")
     # The stop: only the first half of the batches reached the history.
     bronze_jobs.replay_into(spark, bronze.filter(F.col("object_key").isin(first)), path, run)
-    status = bronze_audit.load_status(bronze, tables.read_history(spark, path))
+    status = bronze_audit.load_status(payload.typed_batches(bronze), tables.read_history(spark, path))
     status = spark.createDataFrame(status.collect(), status.schema)
     assert status.filter(F.col("status") == "pending").count() > 0
     todo = status.filter(F.col("status").isin("pending", "partial")).select("object_key")
