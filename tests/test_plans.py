@@ -42,3 +42,15 @@ def test_jvm_only_jobs_evaluate_no_python(spark, small_dir):
 def test_merge_probes_history_with_stage_keys(spark, small_dir):
     plan = _plan(load_jobs.upsert_inserted_rows(spark, small_dir))
     assert "LeftSemi" in plan
+
+
+def test_merge_joins_only_the_days_of_the_stage(spark, small_dir):
+    plan = _plan(load_jobs.upsert_inserted_rows(spark, small_dir))
+    scan = next(line for line in plan.splitlines() if "market_history.parquet" in line)
+    assert "GreaterThanOrEqual(ingestion_ts" in scan and "LessThan(ingestion_ts" in scan
+
+
+def test_republished_mart_is_switched_in_place(spark, small_dir):
+    for rows in (1, 2):
+        name = tables.publish_table(spark.range(rows), "switched", "plans")
+        assert spark.table(name).count() == rows

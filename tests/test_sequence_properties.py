@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketflow.operators.sequence import number_rows, with_previous
+from marketflow.operators.bronze_audit import late_batches
+from marketflow.operators.sequence import number_rows, sum_before, with_previous
 
 BASE = dt.datetime(2024, 1, 1)
 
@@ -55,3 +56,21 @@ def test_previous_rows_match_lag(spark, rows, hot):
                      (F.row_number().over(w) > 1).alias("has_previous"))
     cols = ["k", "ts", "v", "prev_ts", "prev_v", "has_previous"]
     assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == sorted(map(tuple, want.select(*cols).collect()), key=repr)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=rows_strategy, hot=st.integers(min_value=1, max_value=6))
+def test_sums_before_count_strictly_earlier_rows(spark, rows, hot):
+    got = sum_before(_frame(spark, rows).withColumn("one", F.lit(1)), ["k"], "ts", "one", "n", hot_rows=hot)
+    want = [(k, BASE + dt.timedelta(minutes=m), sum(k == other and at < m for other, at, _ in rows)) for k, m, _ in rows]
+    assert sorted(map(tuple, got.select("k", "ts", "n").collect()), key=repr) == sorted(want, key=repr)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(times=st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), max_size=25))
+def test_late_batches_match_all_pairs(spark, times):
+    at = lambda minutes: BASE + dt.timedelta(minutes=minutes)
+    rows = [(str(i), at(snapshot).isoformat(), at(landed)) for i, (snapshot, landed) in enumerate(times)]
+    got = late_batches(spark.createDataFrame(rows, "object_key string, ingestion_ts string, landed_ts timestamp_ntz"))
+    newer = {str(i): sum(s > snapshot and x < landed for s, x in times) for i, (snapshot, landed) in enumerate(times)}
+    assert {r.object_key: r.newer_landed_before for r in got.collect()} == {key: n for key, n in newer.items() if n}
