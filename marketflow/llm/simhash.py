@@ -4,13 +4,14 @@ Exact copies share a fingerprint, so only distinct fingerprints are compared.  T
 differ in at most ``distance`` of 64 bits agree in two or more of ``distance + 2`` bit blocks, and
 their distances to any pivot differ by at most ``distance``.  Fingerprints meet where two blocks and
 the distance to the first pivot (within ``distance``) agree; there the table of distances to all
-pivots discards pairs by their largest difference, and the bits of the rest are compared.
+pivots discards pairs by their largest difference, and the bits of the rest are compared.  Crowded meeting
+points are split by further blocks, so no task ever holds a large group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, islice
 
 import numpy as np
@@ -26,6 +27,8 @@ SEED = 42
 #: Reference fingerprints; any fixed random ones serve.
 PIVOTS = np.random.default_rng(64).integers(0, 1 << 64, 24, dtype=np.uint64)
 STEP = 1 << 16
+#: Distinct fingerprints that are compared in one group at most.
+GROUP = 4096
 BYTE_BITS = np.arange(8, dtype=np.uint64)
 LOW_BITS = np.uint64(0x0101010101010101)
 
@@ -65,14 +68,22 @@ def add_fingerprints(docs: DataFrame, text: str, keep: list[str], width: int = 3
     return map_text(docs, text, keep, "bits long", results)
 
 
-def _meeting_points(bits: Column, distance: int) -> Column:
-    """Keys under which any two fingerprints within ``distance`` share one at least."""
+def finer_masks(mask: int, distance: int) -> list[int]:
+    """``mask`` with two of ``distance + 2`` blocks of its unset bits added, for every two blocks."""
+    free = [1 << i for i in range(64) if not mask >> i & 1]
     n = distance + 2
-    cuts = [64 * i // n for i in range(n + 1)]
-    masks = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(cuts, cuts[1:], strict=False)]
-    signed = [int(np.array([x | y], np.uint64).view(np.int64)[0]) for x, y in combinations(masks, 2)]
-    away = F.bit_count(bits.bitwiseXOR(F.lit(int(PIVOTS[:1].view(np.int64)[0]))))
-    return F.array(*[F.xxhash64(F.lit(i), bits.bitwiseAND(F.lit(m)), away + d) for i, m in enumerate(signed) for d in range(distance + 1)])
+    blocks = [sum(free[len(free) * i // n : len(free) * (i + 1) // n]) for i in range(n)]
+    return [mask | x | y for x, y in combinations(blocks, 2)]
+
+
+def _bits(mask: int) -> Column:
+    return F.lit(mask - (mask >> 63 << 64)).cast("long")
+
+
+def _meet(prints: DataFrame, masks: Column, away: Column) -> DataFrame:
+    """(bits, mask, away, key): fingerprints meet where they agree in a mask's bits and in ``away``."""
+    met = prints.select("bits", away.alias("away"), F.explode(masks).alias("mask"))
+    return met.withColumn("key", F.xxhash64("mask", F.col("bits").bitwiseAND(F.col("mask")), "away"))
 
 
 def group_links(prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,8 +112,14 @@ def group_links(prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarr
     return prints[moved], prints[part[moved]]
 
 
-def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
-    """Links (a, b) that connect all distinct ``bits`` within ``distance`` of each other."""
+def fingerprint_links(prints: DataFrame, distance: int, most: int = GROUP) -> DataFrame:
+    """Links (a, b) that connect all distinct ``bits`` within ``distance`` of each other.
+
+    Where more than ``most`` fingerprints meet, they meet again under finer masks: those within
+    ``distance`` also agree in two blocks of the bits that the mask left open.  Each round leaves
+    fewer open bits, and so fewer distinct fingerprints that can meet, until no group is too large.  (``most`` must
+    be at least ``2 ** distance``.)
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,9 +127,26 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
                 a, b = group_links(group.values.to_numpy().view(np.uint64), distance)
                 yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (a, b)], names=["a", "b"])
 
-    met = prints.select("bits", F.explode(_meeting_points(F.col("bits"), distance)).alias("key"))
-    groups = met.groupBy("key").agg(F.collect_list("bits").alias("prints")).where("size(prints) > 1")
-    return groups.select("prints").mapInArrow(compare, "a long, b long")
+    def links(met: DataFrame) -> DataFrame:
+        groups = met.groupBy("key").agg(F.collect_list("bits").alias("prints")).where("size(prints) > 1")
+        return groups.select("prints").mapInArrow(compare, "a long, b long")
+
+    masks = finer_masks(0, distance)
+    from_pivot = F.bit_count(F.col("bits").bitwiseXOR(_bits(int(PIVOTS[0]))))
+    near = prints.select("bits", F.explode(F.array(*[from_pivot + d for d in range(distance + 1)])).alias("away"))
+    met = _meet(near, F.array(*map(_bits, masks)), F.col("away"))
+    found = []
+    while True:
+        crowded = saved(met.groupBy("key").count().where(F.col("count") > most).select("key"), "crowded")
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, [*found, links(met)])
+        found.append(links(met.join(crowded, "key", "left_anti")))
+        finer = {m: finer_masks(m, distance) for m in masks}
+        masks = sorted({part for parts in finer.values() for part in parts})
+        split = F.create_map(*[x for m, parts in finer.items() for x in (_bits(m), F.array(*map(_bits, parts)))])
+        again = _meet(met.join(crowded, "key", "left_semi"), split[F.col("mask")], F.col("away"))
+        # Several masks may lead to the same finer one.
+        met = saved(again.distinct(), "finer")
 
 
 def near_duplicates(prints: DataFrame, key: str, distance: int = 2) -> DataFrame:

@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 from marketflow.llm.chunks import chunk_ends, chunk_set, edited, fingerprint_documents, likeness
 from marketflow.llm.components import connected_components
 from marketflow.llm.neighbours import nearest_neighbours
-from marketflow.llm.simhash import add_fingerprints, fingerprint, near_duplicates
+from marketflow.llm.simhash import add_fingerprints, fingerprint, fingerprint_links, near_duplicates
 
 
 def groups(n, linked):
@@ -44,6 +44,20 @@ def test_near_copies_match_brute_force(spark):
     assert [r["component_id"] for r in found] == groups(len(bits), linked)
 
 
+def test_crowded_meeting_points_are_split(spark):
+    rng = random.Random(8)
+    base = rng.getrandbits(64)
+    # Fingerprints that differ only in 20 of their bits, in few of them or in many.
+    places = rng.sample(range(64), 20)
+    bits = sorted({base ^ sum(1 << p for p in rng.sample(places, rng.randrange(10))) for _ in range(500)})
+    prints = spark.createDataFrame([(x,) for x in np.array(bits, np.uint64).view(np.int64).tolist()], "bits long")
+    linked = {(i, j) for i in range(len(bits)) for j in range(i) if (bits[i] ^ bits[j]).bit_count() <= 2}
+    at = {x: i for i, x in enumerate(np.array(bits, np.uint64).view(np.int64).tolist())}
+    for most in (20, 4096):
+        found = {(at[r["a"]], at[r["b"]]) for r in fingerprint_links(prints, 2, most).distinct().collect()}
+        assert groups(len(bits), found) == groups(len(bits), linked)
+
+
 def test_near_copies_of_odd_rows(spark):
     docs = spark.createDataFrame([(3, None), (2, ""), (5, "a b"), (5, "a b"), (6, "A  b")], "doc_id long, text string")
     prints = add_fingerprints(docs, "text", ["doc_id"])
