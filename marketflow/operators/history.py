@@ -52,21 +52,21 @@ def first_last_seen(history: DataFrame) -> DataFrame:
 def symbol_name_versions(history: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Versioned (symbol, name) history per asset, like a type-2 dimension.
 
-    Values are compared in NFC form, trimmed, symbols lower-cased.  The
-    Python normalizer runs once per distinct (symbol, name) pair rather than
-    once per snapshot.
+    Values are compared in NFC form, trimmed, symbols lower-cased.  On a day
+    with one pair only, a version can start just at the day's first snapshot,
+    so such a day counts as one row; all snapshots are read only for the days
+    on which an asset carried several pairs.
     """
-    rows = history.filter(F.col("coin_id").isNotNull() & F.col("symbol").isNotNull() & F.col("name").isNotNull())
-    pairs = rows.select("symbol", "name").distinct()
-    canon = pairs.select(
-        "symbol", "name",
-        canonical_text("symbol", lower=True).alias("c_symbol"),
-        canonical_text("name").alias("c_name"),
-    )
-    typed = rows.join(canon, ["symbol", "name"]).select(
-        "coin_id", "ingestion_ts", "page_number", F.col("c_symbol").alias("symbol"), F.col("c_name").alias("name")
-    )
-    one = materialize(lowest_page_per_key(typed, ("coin_id", "ingestion_ts")), "symbol_versions")
+    rows = _with_day(history.filter(F.col("coin_id").isNotNull() & F.col("symbol").isNotNull() & F.col("name").isNotNull()))
+    pair = [canonical_text("symbol", lower=True).alias("symbol"), canonical_text("name").alias("name")]
+    forms = rows.groupBy("coin_id", DAY, "symbol", "name").agg(F.min("ingestion_ts").alias("ingestion_ts"))
+    days = forms.select("coin_id", DAY, "ingestion_ts", *pair).groupBy("coin_id", DAY, "symbol", "name")
+    days = materialize(days.agg(F.min("ingestion_ts").alias("ingestion_ts")), "symbol_days")
+    # Stored, so that the join with the history knows how small it is.
+    mixed = materialize(days.groupBy("coin_id", DAY).count().filter("count > 1").drop("count"), "mixed_symbol_days")
+    settled = days.join(mixed, ["coin_id", DAY], "left_anti").select("coin_id", "ingestion_ts", "symbol", "name")
+    within = lowest_page_per_key(rows.join(mixed, ["coin_id", DAY], "left_semi").drop(DAY)).select("coin_id", "ingestion_ts", *pair)
+    one = materialize(settled.unionByName(within), "symbol_steps")
     prev = with_previous(one, ["coin_id"], "ingestion_ts", ["symbol", "name"], hot_rows=hot_rows)
     starts = prev.filter(
         ~F.col("has_previous") | (F.col("symbol") != F.col("prev_symbol")) | (F.col("name") != F.col("prev_name"))

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.sources.tables import materialize
+
 
 def greatest_first(c: str) -> Column:
     """Order field: larger values win, nulls lose."""
@@ -50,9 +52,16 @@ def latest_per_key(
     tiebreak: Sequence[str] = ("page_number",),
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Newest row per key; ties on ``ts`` go to the lowest ``tiebreak`` values, nulls last."""
+    """Newest row per key; ties on ``ts`` go to the lowest ``tiebreak`` values, nulls last.
+
+    The newest time of each key comes first, from a hash aggregate over two columns.  It is stored,
+    so the join that finds the rows of that time knows its size and broadcasts it only if small; just
+    the few rows found are then compared whole.
+    """
+    newest = materialize(df.groupBy(F.col(key).alias("_key")).agg(F.max(ts).alias("_newest")), "newest_times")
+    rows = df.join(newest, F.col(key).eqNullSafe(F.col("_key")) & F.col(ts).eqNullSafe(F.col("_newest")), "left_semi")
     order = [greatest_first(ts)] + [least_first_nulls_last(t) for t in tiebreak]
-    return pick_row(df, [key], order, list(columns or df.columns))
+    return pick_row(rows, [key], order, list(columns or df.columns))
 
 
 def lowest_page_per_key(

@@ -32,6 +32,13 @@ def test_marts_combine_before_the_shuffle_and_use_no_window(spark, small_dir):
     assert "partial_max" in latest and "Window" not in latest
 
 
+def test_latest_mart_compares_only_the_newest_rows(spark, small_dir):
+    latest = _plan(gold_jobs.latest_per_coin(spark, small_dir)).splitlines()
+    at = {name: next(i for i, line in enumerate(latest) if name in line) for name in ("partial_max", "LeftSemi", "market_history.parquet")}
+    # Children follow their parents: the whole history meets the join before any aggregate.
+    assert at["partial_max"] < at["LeftSemi"] < at["market_history.parquet"]
+
+
 def test_jvm_only_jobs_evaluate_no_python(spark, small_dir):
     for job in (gold_jobs.daily_rollup, gold_jobs.latest_per_coin, history_jobs.snapshot_change_feed,
                 history_jobs.stale_coins, history_jobs.market_cap_share_daily, load_jobs.upsert_history):
