@@ -16,8 +16,8 @@ from marketflow.llm.common import saved, table, word_count
 WEIGHTS = (3.0, 1.0, 2.0)
 #: Weight of a source at the start, middle and end of training, relative to its mean, repeating in the same way.
 SCHEDULES = ((1.5, 1.0, 0.5), (1.0, 1.0, 1.0), (0.5, 1.0, 1.5))
-#: Documents that are ordered in one task, about; a source with more is summed up in hash ranges.
-RANGE = 50_000
+#: A source is ordered and summed up in hash ranges: at least 2 to this power, and more where they would hold more than ``RANGE`` documents.
+RANGE_BITS, RANGE = 8, 50_000
 
 
 def repeating(values: tuple, index: Column) -> Column:
@@ -79,7 +79,7 @@ def plan_mixture(docs: DataFrame, key: str, source: str, text: str, weights: tup
     place = F.xxhash64(F.col(key), F.lit("place"))
     rows = saved(rows.withColumn("place", place), "sizes")
     # The leading bits of the place: however many ranges there are, the order of places stays.
-    bits = max(1, (rows.count() // RANGE).bit_length())
+    bits = max(RANGE_BITS, (rows.count() // RANGE).bit_length())
     rows = rows.withColumn("range", F.shiftright("place", 64 - bits))
     ranges = rows.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     targets = source_targets(ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")), weights)
