@@ -1,9 +1,10 @@
 """Main text of web pages, from flat text blocks judged by a small decision tree.
 
 A page becomes a flat list of text blocks.  A block is described by its number of words and
-share of linked words, by those of the blocks before and after it, and by the kind of element
-around it.  A decision tree learned from a small table of labelled blocks tells main text from
-the rest.
+share of linked words, by those of the blocks before and after it, by the kind of element around
+it, and by how much text the part holds whose name speaks of a menu, a sidebar or the like.  Such
+names also occur around articles, so they alone never decide.  A decision tree learned from a small
+table of labelled blocks tells main text from the rest.
 """
 
 from __future__ import annotations
@@ -24,23 +25,35 @@ TOKEN = re.compile(
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>|(?P<text>[^<]+|<)",
     re.S | re.I,
 )
-CLUE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+CLUE = re.compile(r"(?<![\w-])(?P<name>class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strong strike sub sup "
     "time tt u var wbr".split()
 )
 #: Elements that have no end tag or may lack one; they are not kept open.
 UNNESTED = INLINE | frozenset("p li dt dd tr td th thead tbody tfoot option hr input meta link base col source html body head".split())
-ASIDE_TAGS = frozenset("nav footer aside form header button select dialog menu".split())
-#: Words in a class, id or role that name something other than the article.
-ASIDE_WORDS = frozenset(
-    "ad ads advert adverts advertisement sponsor sponsored promo banner menu nav navbar navigation breadcrumb breadcrumbs "
-    "sidebar aside widget footer header masthead cookie cookies consent notice alert popup modal newsletter subscribe "
-    "comment comments reply replies disqus share social related pagination toolbar search login".split()
+ASIDE_TAGS = frozenset("nav footer aside header button select dialog menu".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Words in a class, id or role that name adverts, notices and readers' comments.
+FOREIGN_WORDS = frozenset(
+    "ad ads advert adverts advertisement sponsor sponsored promo cookie cookies consent notice alert popup modal newsletter "
+    "subscribe comment comments reply replies disqus".split()
 )
+#: Words that name a place on the page, which may hold article text all the same.
+PLACE_WORDS = frozenset(
+    "banner menu nav navbar navigation breadcrumb breadcrumbs sidebar aside widget footer header masthead share social "
+    "related pagination toolbar search login".split()
+)
+#: A name with one of these tells how a page is set up, as in "has-sidebar" or "comments-open".
+SETUP_WORDS = frozenset("has with no without free open closed enabled disabled".split())
+#: With one of these, "header" names the head of the article.
+ARTICLE_WORDS = frozenset("article content entry post story page".split())
 OPEN, ARTICLE, ASIDE = 0, 1, 2
+#: Words of a named part from which on its size no longer matters; also stands for text outside of such parts.
+LARGE = 100
 
-#: Invented pages as (words, share of linked words, surroundings, main text?) for each block in page order.
+#: Invented pages as (words, share of linked words, surroundings, main text?) for each block in page order;
+#: a fifth number is the size of the named part around the block.
 LABELLED = (
     ((6, 1, ASIDE, 0), (9, 0, ASIDE, 0), (8, 0, ARTICLE, 1), (120, 0, ARTICLE, 1), (1, 0, ARTICLE, 1), (45, 0.1, ARTICLE, 1),
      (2, 1, ARTICLE, 1), (12, 0, ASIDE, 0)),
@@ -53,22 +66,37 @@ LABELLED = (
     ((5, 1, ARTICLE, 1), (8, 1, ARTICLE, 1), (30, 0.5, ARTICLE, 1), (12, 1, ARTICLE, 1), (2, 0.5, ARTICLE, 1), (60, 0.7, ARTICLE, 1)),
     ((8, 0, OPEN, 0), (50, 0, OPEN, 0), (3, 0, ARTICLE, 1), (40, 1, ARTICLE, 1), (1, 1, ARTICLE, 1), (35, 0, OPEN, 0), (4, 0, OPEN, 0)),
     ((2, 0, OPEN, 0), (90, 0.4, ARTICLE, 1), (20, 0.9, ARTICLE, 1), (9, 0.6, ARTICLE, 1), (110, 0, OPEN, 0), (1, 0, OPEN, 0)),
+    ((2, 1, OPEN, 0, 0), (5, 0, OPEN, 0, 5), (70, 0, OPEN, 1, 70), (90, 0, OPEN, 1), (3, 0, OPEN, 0, 3), (60, 0, OPEN, 1), (25, 0, OPEN, 0, 25)),
+    ((4, 0, OPEN, 0, 4), (6, 0, OPEN, 1, 90), (50, 0, OPEN, 1, 90), (34, 0, OPEN, 1, 90), (12, 1, OPEN, 0, 0), (20, 0, OPEN, 0, 20)),
+    ((80, 0, ARTICLE, 1), (4, 0, ARTICLE, 0, 4), (70, 0, ARTICLE, 1), (2, 0, ARTICLE, 1, 60), (58, 0, ARTICLE, 1, 60), (25, 0, ARTICLE, 1, 25),
+     (9, 1, ARTICLE, 0, 0), (3, 1, ARTICLE, 0, 0)),
 )
 
 
+class Element:
+    """An element of a page, with the unlinked words in it and whether it holds a main heading."""
+
+    __slots__ = ("tag", "attributes", "outer", "words", "titled")
+
+    def __init__(self, tag: str, attributes: str, outer: int) -> None:
+        self.tag, self.attributes, self.outer, self.words, self.titled = tag, attributes, outer, 0, tag == "h1"
+
+
 def blocks(page: str) -> tuple[list[str], np.ndarray]:
-    """The page's text blocks in order, and for each its words, linked share and surroundings."""
+    """The page's text blocks in order, and for each its words, linked share, surroundings and named part's size."""
     texts: list[str] = []
     facts: list[tuple[int, float, int]] = []
     parts: list[str] = []
-    around: list[tuple[str, int]] = []
+    elements = [Element("", "", 0)]
+    around = [0]
     linked, in_link = 0, False
 
     def close() -> None:
         nonlocal linked
         if words := "".join(parts).split():
             texts.append(" ".join(words))
-            facts.append((len(words), min(1.0, linked / len(words)), around[-1][1] if around else OPEN))
+            facts.append((len(words), min(1.0, linked / len(words)), around[-1]))
+            elements[around[-1]].words += max(0, len(words) - linked)
         parts.clear()
         linked = 0
 
@@ -89,19 +117,48 @@ def blocks(page: str) -> tuple[list[str], np.ndarray]:
             if tag in UNNESTED:
                 continue
             if not ends:
-                around.append((tag, _surroundings(tag, token["rest"], around[-1][1] if around else OPEN)))
-            elif any(tag == name for name, _ in around):
-                while around.pop()[0] != tag:
+                elements.append(Element(tag, token["rest"], around[-1]))
+                around.append(len(elements) - 1)
+            elif any(tag == elements[i].tag for i in around):
+                while elements[around.pop()].tag != tag:
                     pass
     close()
-    return texts, np.array(facts, float).reshape(-1, 3)
-
-
-def _surroundings(tag: str, attributes: str, outer: int) -> int:
-    clues = {word for m in CLUE.finditer(attributes) for word in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
-    if clues & ASIDE_WORDS or tag in ASIDE_TAGS and not (tag == "header" and outer == ARTICLE):
-        return ASIDE
-    return ARTICLE if tag in ("article", "main") else outer
+    found = _surroundings(elements)
+    return texts, np.array([(words, share, *found[i]) for words, share, i in facts], float).reshape(-1, 4)
+
+
+def _surroundings(elements: list[Element]) -> list[tuple[int, int]]:
+    """For text in each element its surroundings, and the size of the smallest named part around it."""
+    for element in elements[:0:-1]:
+        outer = elements[element.outer]
+        outer.words += element.words
+        outer.titled |= element.titled
+    found = [(OPEN, LARGE)]
+    for element in elements[1:]:
+        kind, part = found[element.outer]
+        tag, names = element.tag, _names(element)
+        # A name around most of the page's text tells nothing about it.
+        most = 2 * element.words > elements[0].words
+        if tag in ("article", "main"):
+            kind, part = ARTICLE, LARGE
+        elif tag in ASIDE_TAGS and not (tag == "header" and kind == ARTICLE) or names & FOREIGN_WORDS and not (most and element.titled):
+            kind = ASIDE
+        elif (tag == "form" or names & PLACE_WORDS and tag not in HEADINGS) and not most:
+            part = min(part, element.words)
+        found.append((kind, part))
+    return found
+
+
+def _names(element: Element) -> set[str]:
+    """The words in an element's class, id and role; a heading's id only repeats its text."""
+    words: set[str] = set()
+    for m in CLUE.finditer(element.attributes):
+        if m["name"].lower() != "id" or element.tag not in HEADINGS:
+            for name in (m[2] or m[3] or m[4] or "").lower().split():
+                found = set(re.split(r"[_-]+", name))
+                if not found & SETUP_WORDS:
+                    words |= found - {"header"} if found & ARTICLE_WORDS else found
+    return words
 
 
 def features(facts: np.ndarray) -> np.ndarray:
@@ -129,8 +186,8 @@ def grow(rows: np.ndarray, kept: np.ndarray) -> tuple | bool:
 
 @cache
 def learned_tree() -> tuple | bool:
-    pages = [np.array(page, float) for page in LABELLED]
-    return grow(np.vstack([features(page[:, :3]) for page in pages]), np.concatenate([page[:, 3] for page in pages]))
+    pages = [np.array([(*row[:3], *(row[4:] or (LARGE,)), row[3]) for row in page], float) for page in LABELLED]
+    return grow(np.vstack([features(page[:, :4]) for page in pages]), np.concatenate([page[:, 4] for page in pages]))
 
 
 def main_text(page: str, tree: tuple | bool) -> str:

@@ -20,6 +20,17 @@ def test_main_text(html, text):
     assert main_text(html, learned_tree()) == text
 
 
+@pytest.mark.parametrize("html", [
+    f"<article><h2 id='related-work'>Title</h2><p>{PROSE}</p></article>",
+    f"<article><div class='article-header'><h1>Title</h1></div><p>{PROSE}</p><div class='share'>Share it</div></article>",
+    f"<nav><a>Home</a></nav><div class='content has-sidebar'><h1>Title</h1><p>{PROSE}</p></div><div class='sidebar'>Find more</div>",
+    f"<form><a>Home</a><h1>Title</h1><p>{PROSE}</p></form>", f"<div class='comments-list'><h1>Title</h1><p>{PROSE}</p></div>",
+    f"<article><h1>Title</h1><div class='widget'><p>{PROSE}</p></div></article>",
+])
+def test_names_of_wrappers_lose_no_article_text(html):
+    assert main_text(html, learned_tree()) == f"Title\n{PROSE.strip()}"
+
+
 def test_extracted_columns(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<article>é\U0001f600</article>", "old")], "page_id long, html string, text string")
     assert sorted(extract_text(pages, "html", ["page_id", "text"]).collect()) == [(1, "", 0), (2, "é\U0001f600", 2)]
