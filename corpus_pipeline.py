@@ -11,10 +11,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.llm.common import saved, table, word_count
+from marketflow.llm.common import saved, table
 from marketflow.llm.language import UNKNOWN, identify_languages, train_languages
 from marketflow.llm.mixing import plan_mixture
-from marketflow.llm.packing import pack_documents, text_cluster
+from marketflow.llm.packing import pack_texts
 from marketflow.llm.quality import score_quality, train_quality
 from marketflow.llm.simhash import add_fingerprints, near_duplicates
 
@@ -68,8 +68,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Places of all documents in training sequences; copies of a text never share one."""
-    return pack_documents(docs, "doc_id", "source", word_count("text"), text_cluster("text"))
+    """Places of all documents in training sequences; near copies of a text never share one."""
+    return pack_texts(docs, "doc_id", "source", "text")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

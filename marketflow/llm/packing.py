@@ -3,20 +3,36 @@
 A sequence holds at most one document of a source and one of a cluster of duplicates, so no
 batch row repeats itself or leans on one source.  Documents are dealt by a hash of their key
 into groups of bounded size, and each group is packed on its own.
+
+Duplicates include near copies.  Texts get marks from the least hashes of their shingles (MinHash);
+those that share a mark, directly or over others, are one cluster.  Of two texts with four fifths of
+their shingles in common, about 3 in 100,000 pairs share no mark.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from xxhash import xxh64_intdigest
 
-from marketflow.llm.common import table, word_count
+from marketflow.llm.common import map_text, saved, table
 
 #: Documents packed together; about as many rows are in one task's memory.
 GROUP = 10_000
+#: Words in a shingle.
+WIDTH = 5
+#: A mark stands for the least values of four hash functions.
+MARKS, LEAST = 20, 4
+_random = np.random.default_rng(20)
+HASHES = _random.integers(0, 1 << 32, MARKS * LEAST, dtype=np.uint32) | np.uint32(1)
+PLACES = _random.integers(0, 1 << 63, WIDTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+JOINS = _random.integers(0, 1 << 63, (MARKS, LEAST), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 class Bins:
@@ -81,21 +97,64 @@ def pack_group(sizes: list[int], sources: list, clusters: list, capacity: int) -
     ]
 
 
+def text_marks(text: bytes) -> tuple[int, np.ndarray]:
+    """The number of words, and marks that near copies share; the first is the hash of the whole text.
+
+    Words are divided by ASCII white space, A-Z are lowered; fewer than five words form one shingle.
+    """
+    words = text.lower().split()
+    if not words:
+        return 0, np.zeros(0, np.int64)
+    hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+    n = max(1, len(words) - WIDTH + 1)
+    shingles = sum(hashes[i : i + n] * PLACES[i] for i in range(min(WIDTH, len(words))))
+    shingles = (shingles >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(HASHES), (1 << 32) - 1, np.uint32)
+    for start in range(0, n, 4096):
+        least = np.minimum(least, (shingles[start : start + 4096, None] * HASHES).min(0))
+    marks = (least.reshape(MARKS, LEAST) * JOINS).sum(1, dtype=np.uint64)
+    return len(words), np.append(np.uint64(xxh64_intdigest(text)), marks).view(np.int64)
+
+
+def shared_clusters(marks: list) -> list[int]:
+    """For each item the first one that it is connected to by shared marks."""
+    first: dict = {}
+    outer = list(range(len(marks)))
+
+    def root(i: int) -> int:
+        while outer[i] != i:
+            outer[i] = outer[outer[i]]
+            i = outer[i]
+        return i
+
+    for i, own in enumerate(marks):
+        for j in {first.setdefault(mark, i) for mark in own}:
+            a, b = root(i), root(j)
+            outer[max(a, b)] = min(a, b)
+    return [root(i) for i in range(len(marks))]
+
+
 def pack_documents(docs: DataFrame, key: str, source: str, size: Column, cluster: Column, capacity: int = 1024) -> DataFrame:
     """Assign every document to places in bins of ``capacity`` words.
 
     Returns one row for each piece of a document: (``key``, start, words, bin, place): words
     ``start`` to ``start + words`` of the document stand at word ``place`` of the bin.  A document
     without words has one row with 0 words and a null bin.  Repeated rows are packed each on its
-    own; a null source counts as a source and a null cluster as no duplicate.
+    own; a null source counts as a source and a null cluster as no duplicate.  ``cluster`` may also
+    be an array of marks, of which duplicates share one.
     """
     items = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), size.alias("size"), cluster.alias("cluster"))
+    if isinstance(items.schema["cluster"].dataType, T.ArrayType):
+        items = items.withColumns({"marks": F.col("cluster"), "cluster": F.get("cluster", F.lit(0))})
     groups = max(1, -(-docs.count() // GROUP))
     items = items.withColumn("group", F.pmod(F.xxhash64("key", F.lit("group")), F.lit(groups)))
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["key", "cluster", "size"], ignore_index=True)
-        clusters = [("row", i) if pd.isna(x) else x for i, x in enumerate(rows["cluster"])]
+        if "marks" in rows:
+            clusters = shared_clusters([() if x is None else x.tolist() for x in rows["marks"]])
+        else:
+            clusters = [("row", i) if pd.isna(x) else x for i, x in enumerate(rows["cluster"])]
         sources = [None if pd.isna(x) else x for x in rows["source"]]
         placed = pack_group(rows["size"].tolist(), sources, clusters, capacity)
         found = pd.DataFrame(placed, columns=["item", "start", "words", "bin", "place"])
@@ -114,7 +173,18 @@ def text_cluster(text: str) -> Column:
     return F.when(F.col(text).isNotNull(), F.xxhash64(text))
 
 
+def pack_texts(docs: DataFrame, key: str, source: str, text: str, capacity: int = 1024) -> DataFrame:
+    """Pack documents so that no sequence holds two near copies; see :func:`pack_documents`."""
+
+    def results(texts: pa.Array) -> list[pa.Array]:
+        found = [text_marks(x.as_buffer().to_pybytes() if x.is_valid else b"") for x in texts]
+        return [pa.array([n for n, _ in found], pa.int64()), pa.array([marks for _, marks in found], pa.list_(pa.int64()))]
+
+    plain = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), F.col(text).alias("text"))
+    marked = saved(map_text(plain, "text", ["key", "source"], "size long, marks array<long>", results), "marks")
+    return pack_documents(marked, "key", "source", F.col("size"), F.col("marks"), capacity).withColumnRenamed("key", key)
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 1,024 words, about two thousand tokens."""
-    docs = table(spark, folder, "documents")
-    return pack_documents(docs, "doc_id", "source", word_count("text"), text_cluster("text"))
+    return pack_texts(table(spark, folder, "documents"), "doc_id", "source", "text")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from marketflow.llm.common import table, word_count
 from marketflow.llm.mixing import document_mixture, plan_mixture, position, source_targets
-from marketflow.llm.packing import pack_documents, pack_group, text_cluster
+from marketflow.llm.packing import pack_documents, pack_group, packed_documents, text_cluster
 from marketflow.llm.token_matrices import PATTERN, RANKS, Encoder, best_fit_rows, token_matrices
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -89,6 +89,19 @@ def test_packed_bins_hold_every_word_once(spark, sf_dir):
     assert pack_documents(docs.limit(0), "doc_id", "source", word_count("text"), text_cluster("text")).count() == 0
 
 
+def test_near_copies_never_share_a_bin(spark, tmp_path):
+    rng = random.Random(8)
+    rows = []
+    for i in range(60):
+        # Made-up texts of random words; the copy has one word changed and comes from another source.
+        words = [f"w{rng.randrange(5000)}" for _ in range(rng.randrange(100, 400))]
+        rows += [(2 * i, " ".join(words), None, f"s{i}", 0), (2 * i + 1, " ".join([*words[:50], "other", *words[51:]]), None, f"t{i}", 0)]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    packed = packed_documents(spark, str(tmp_path)).toPandas()
+    assert packed["doc_id"].nunique() == 120 and packed["bin"].nunique() < 60
+    assert not packed.assign(pair=packed["doc_id"] // 2).duplicated(["bin", "pair"]).any()
+
+
 def test_rows_take_the_smallest_sufficient_room():
     rng = np.random.default_rng(1)
     lengths = rng.integers(0, 90, 400)
