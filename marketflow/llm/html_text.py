@@ -30,8 +30,17 @@ INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strong strike sub sup "
     "time tt u var wbr".split()
 )
-#: Elements that have no end tag or may lack one; they are not kept open.
-UNNESTED = INLINE | frozenset("p li dt dd tr td th thead tbody tfoot option hr input meta link base col source html body head".split())
+#: Elements that have no end tag or may lack one and tell nothing about their text; they are not kept open.
+UNNESTED = INLINE | frozenset("thead tbody tfoot option hr input meta link base col source html body head".split())
+#: Elements that may lack an end tag: the next start tag ends the open ones named first, within those named second.
+NEXT_ENDS = {
+    "li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+    "tr": (("tr",), ("table",)), "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table")),
+}
+#: Of the elements that are not inline, those that a paragraph may hold; any other ends it.
+IN_PARAGRAPH = frozenset(
+    "button select option label input object video audio source canvas map picture output meter progress datalist ruby math meta link".split()
+)
 ASIDE_TAGS = frozenset("nav footer aside header button select dialog menu".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words in a class, id or role that name adverts, notices and readers' comments.
@@ -114,9 +123,17 @@ def blocks(page: str) -> tuple[list[str], np.ndarray]:
             if tag in INLINE:
                 continue
             close()
+            if not ends and tag not in IN_PARAGRAPH and elements[around[-1]].tag == "p":
+                around.pop()
             if tag in UNNESTED:
                 continue
             if not ends:
+                ended, within = NEXT_ENDS.get(tag, ((), ()))
+                for at in range(len(around) - 1, 0, -1) if ended else ():
+                    if (name := elements[around[at]].tag) in ended:
+                        del around[at:]
+                    if name in ended or name in within:
+                        break
                 elements.append(Element(tag, token["rest"], around[-1]))
                 around.append(len(elements) - 1)
             elif any(tag == elements[i].tag for i in around):
@@ -133,17 +150,20 @@ def _surroundings(elements: list[Element]) -> list[tuple[int, int]]:
         outer = elements[element.outer]
         outer.words += element.words
         outer.titled |= element.titled
-    found = [(OPEN, LARGE)]
+    found, foreign = [(OPEN, LARGE)], [False]
     for element in elements[1:]:
         kind, part = found[element.outer]
         tag, names = element.tag, _names(element)
         # A name around most of the page's text tells nothing about it.
         most = 2 * element.words > elements[0].words
-        if tag in ("article", "main"):
-            kind, part = ARTICLE, LARGE
-        elif tag in ASIDE_TAGS and not (tag == "header" and kind == ARTICLE) or names & FOREIGN_WORDS and not (most and element.titled):
+        named_foreign = names & FOREIGN_WORDS and not (element.titled and (most or tag == "article"))
+        # Readers' comments are often marked up as articles, but never hold the main part.
+        foreign.append(tag != "main" and bool(foreign[element.outer] or named_foreign))
+        if foreign[-1] or tag in ASIDE_TAGS and not (tag == "header" and kind == ARTICLE):
             kind = ASIDE
-        elif (tag == "form" or names & PLACE_WORDS and tag not in HEADINGS) and not most:
+        elif tag in ("article", "main"):
+            kind, part = ARTICLE, LARGE
+        elif (tag == "form" or names & PLACE_WORDS - {"header" if kind == ARTICLE else ""} and tag not in HEADINGS) and not most:
             part = min(part, element.words)
         found.append((kind, part))
     return found

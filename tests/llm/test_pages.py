@@ -31,6 +31,16 @@ def test_names_of_wrappers_lose_no_article_text(html):
     assert main_text(html, learned_tree()) == f"Title\n{PROSE.strip()}"
 
 
+@pytest.mark.parametrize("foreign", [
+    "<p class='ad'>Buy {0}", "<ul><li class='comment'><p>I say {0}</p></ul>", "<table><tr><td class='notice'>Note {0}<td> </table>",
+    "<section class='comments'><article><p>I say {0}</p></article></section>", "<article class='comment'>I say {0}</article>",
+])
+def test_adverts_notices_and_comments_go_wherever_they_stand(foreign):
+    # Made-up adverts and comments.
+    page = f"<article><div class='header'><h1>Title</h1></div><p>{PROSE}{foreign.format(PROSE)}<p>{PROSE}<ul><li>One<li>Two</ul></article>"
+    assert main_text(page, learned_tree()) == f"Title\n{PROSE.strip()}\n{PROSE.strip()}\nOne\nTwo"
+
+
 def test_extracted_columns(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<article>é\U0001f600</article>", "old")], "page_id long, html string, text string")
     assert sorted(extract_text(pages, "html", ["page_id", "text"]).collect()) == [(1, "", 0), (2, "é\U0001f600", 2)]
