@@ -79,7 +79,8 @@ def upsert(history: DataFrame, source: DataFrame, days: list[dt.date] | None = N
     src = source.select(*SNAPSHOT_COLUMNS)
     if days is None:
         days = touched_days(with_day(src.filter(F.col("coin_id").isNotNull())))
-    touched = F.col("coin_id").isNotNull() & on_days(days)
+    # Rows without a time are on no day and pass through.
+    touched = F.coalesce(F.col("coin_id").isNotNull() & on_days(days), F.lit(False))
     hist_known, hist_rest = hist.filter(touched), hist.filter(~touched)
     src_null = src.filter(F.col("coin_id").isNull())
     src_known = src.filter(F.col("coin_id").isNotNull())

@@ -90,6 +90,12 @@ def test_worked_example_load_is_idempotent_and_local(spark):
     assert spark.read.parquet(q).count() == 2
 
 
+def test_history_rows_without_a_time_stay(spark):
+    timeless = ("alpha", "alp", "Alpha", 1.0, 1.0, 1.0, 1, None, "seed")
+    merged = merge.upsert(_rows(spark, [*SEED, timeless]), merge.dedupe_first_page(_rows(spark, STAGE)))
+    assert [r.source for r in merged.filter("coin_id = 'alpha' and ingestion_ts is null").collect()] == ["seed"]
+
+
 def test_upsert_twice_equals_once(spark, sf_dir):
     hist = tables.read_table(spark, sf_dir, "market_history")
     src = merge.dedupe_first_page(tables.read_table(spark, sf_dir, "market_stage"))
