@@ -36,8 +36,13 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with a main language; those without letters or with a jumble of languages go."""
+    """Documents with a main language; those without letters or with a jumble of languages go.
+
+    Without any labelled document no language is known, and all documents with letters stay.
+    """
     model = train_languages(docs, "doc_id", "text", "lang")
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     good = (F.col("lang_pred") != UNKNOWN) & (F.get("proportions", F.lit(0)) >= MAIN_LANGUAGE)
     return _where(docs, lambda rows, text, keep: identify_languages(rows, model, text, keep), good)
 

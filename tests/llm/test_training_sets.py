@@ -145,6 +145,11 @@ def test_matrices_give_all_tokens_back(spark, ranks):
     assert {k: sum((ids for _, ids in sorted(v)), []) for k, v in parts.items()} == {k: encode.whole(t) for k, t in docs if t}
 
 
+def test_documents_with_letters_stay_without_language_labels(spark):
+    docs = spark.createDataFrame([(1, "plain words", None, "s", 11), (2, "12 34", None, "s", 5), (3, None, None, "s", 0), (4, "été", None, "s", 3)], DOCS)
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_languages(spark, docs, "").collect()) == [1, 4]
+
+
 def test_pipeline_stages(spark, odd_dir):
     docs = table(spark, odd_dir, "documents").withColumn("score", F.lit("kept"))
     for name, stage in corpus_pipeline.STAGES:
