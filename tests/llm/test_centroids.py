@@ -20,8 +20,10 @@ def test_bounds_enclose_every_distance():
     foot = ((one[:, None, :-1] - two[:, :-1]) ** 2).sum(2)
     assert (foot + (one[:, None, -1] - two[:, -1]) ** 2 <= exact + 1e-6).all()
     assert (foot + (one[:, None, -1] + two[:, -1]) ** 2 >= exact - 1e-6).all()
-    open_pairs = possible(one, two)
-    assert open_pairs[np.arange(200), exact.argmin(1)].all() and open_pairs.mean() < 0.8
+    assert possible(one, two)[np.arange(200), exact.argmin(1)].all()
+    # Vectors that lie near a centroid are compared with few others.
+    close = others[random.integers(0, 20, 200)] + random.normal(size=(200, 9))
+    assert possible(simplex.apexes(simplex.distances(close)), two).mean() < 0.2
 
 
 @pytest.mark.parametrize("spread", [1, 1000])
