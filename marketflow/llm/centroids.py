@@ -48,26 +48,31 @@ class Simplex:
         return np.column_stack([foot, height])
 
 
-def possible(apexes: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each apex, which of the ``others`` may be the nearest by the bounds on their distance."""
+def bounds(apexes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lower and upper bounds on the squared distance of each vector to each of the others, with room for rounding."""
     foot = ((apexes[:, None, :-1] - others[None, :, :-1]) ** 2).sum(2)
     height, their = apexes[:, -1:], others[:, -1]
-    lower, upper = foot + (height - their) ** 2, foot + (height + their) ** 2
-    # The slack covers the rounding of the coordinates.
-    scale = 1 + (apexes**2).sum(1, keepdims=True) + (others**2).sum(1).max()
-    return lower <= upper.min(1, keepdims=True) + 1e-6 * scale
+    slack = 1e-6 * (1 + (apexes**2).sum(1, keepdims=True) + (others**2).sum(1).max())
+    return foot + (height - their) ** 2 - slack, foot + (height + their) ** 2 + slack
 
 
-def nearest(vectors: np.ndarray, apexes: np.ndarray, centroids: np.ndarray, simplex: Simplex) -> tuple[np.ndarray, np.ndarray]:
-    """(number, squared distance) of each vector's nearest centroid; of equally near ones the smallest number."""
-    open_pairs = possible(apexes, simplex.apexes(simplex.distances(centroids.astype(float))))
-    best, least = np.full(len(vectors), -1), np.full(len(vectors), np.iinfo(np.int64).max)
+def nearest(vectors: np.ndarray, apexes: np.ndarray, centroids: np.ndarray, simplex: Simplex) -> tuple[np.ndarray, np.ndarray, int]:
+    """(number, squared distance) of each vector's nearest centroid, and how many distances that took.
+
+    Of equally near centroids the smallest number counts.  The centroid with the lowest bound is
+    measured first, since its distance rules out more of the others than their upper bounds do.
+    """
+    lower, upper = bounds(apexes, simplex.apexes(simplex.distances(centroids.astype(float))))
+    best = lower.argmin(1)
+    least = ((vectors - centroids[best]) ** 2).sum(1)
+    open_pairs = lower <= np.minimum(upper.min(1), least)[:, None]
+    open_pairs[np.arange(len(best)), best] = False
     for number, centroid in enumerate(centroids):
         rows = np.flatnonzero(open_pairs[:, number])
         distance = ((vectors[rows] - centroid) ** 2).sum(1)
-        nearer = (distance < least[rows]) | (best[rows] < 0)
+        nearer = (distance < least[rows]) | (distance == least[rows]) & (number < best[rows])
         best[rows[nearer]], least[rows[nearer]] = number, distance[nearer]
-    return best, least
+    return best, least, len(best) + int(open_pairs.sum())
 
 
 def whole_vectors(vectors: DataFrame, key: str, vector: str, length: int, scale: int) -> DataFrame:
@@ -115,7 +120,8 @@ def cluster_vectors(whole: DataFrame, k: int, first: Column, rounds: int = 5) ->
         for batch in batches:
             for part in (batch.slice(at, 4096) for at in range(0, len(batch), 4096)):
                 vectors = _matrix(part["vector"], len(part)).astype(np.int64)
-                yield part["key"], vectors, *nearest(vectors, _matrix(part["apex"], len(part)), centroids, simplex)
+                cluster, distance, _ = nearest(vectors, _matrix(part["apex"], len(part)), centroids, simplex)
+                yield part["key"], vectors, cluster, distance
 
     for _ in range(rounds):
         def sums(batches: Iterator[pa.RecordBatch], centroids: np.ndarray = centroids) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketflow.llm.centroids import Simplex, cluster_vectors, nearest, possible, whole_vectors
+from marketflow.llm.centroids import Simplex, bounds, cluster_vectors, nearest, whole_vectors
 
 
 def test_bounds_enclose_every_distance():
@@ -17,13 +17,8 @@ def test_bounds_enclose_every_distance():
     vectors, others = random.normal(size=(200, 9)) * 60, random.normal(size=(20, 9)) * 60
     one, two = (simplex.apexes(simplex.distances(x)) for x in (vectors, others))
     exact = ((vectors[:, None] - others) ** 2).sum(2)
-    foot = ((one[:, None, :-1] - two[:, :-1]) ** 2).sum(2)
-    assert (foot + (one[:, None, -1] - two[:, -1]) ** 2 <= exact + 1e-6).all()
-    assert (foot + (one[:, None, -1] + two[:, -1]) ** 2 >= exact - 1e-6).all()
-    assert possible(one, two)[np.arange(200), exact.argmin(1)].all()
-    # Vectors that lie near a centroid are compared with few others.
-    close = others[random.integers(0, 20, 200)] + random.normal(size=(200, 9))
-    assert possible(simplex.apexes(simplex.distances(close)), two).mean() < 0.2
+    lower, upper = bounds(one, two)
+    assert (lower <= exact).all() and (exact <= upper).all()
 
 
 @pytest.mark.parametrize("spread", [1, 1000])
@@ -32,11 +27,20 @@ def test_nearest_with_ties(spread):
     vectors = random.integers(-2, 3, (500, 4)) * spread
     centroids = np.vstack([vectors[:7], vectors[:3]])
     simplex = Simplex(centroids[:5].astype(float))
-    number, distance = nearest(vectors, simplex.apexes(simplex.distances(vectors.astype(float))), centroids, simplex)
+    number, distance, _ = nearest(vectors, simplex.apexes(simplex.distances(vectors.astype(float))), centroids, simplex)
     exact = ((vectors[:, None] - centroids) ** 2).sum(2)
     assert (number == exact.argmin(1)).all() and (distance == exact.min(1)).all()
 
 
+def test_vectors_near_a_centroid_are_compared_with_few_others():
+    random = np.random.default_rng(5)
+    centroids = random.integers(-200, 200, (40, 16))
+    vectors = centroids[random.integers(0, 40, 900)] + random.integers(-9, 10, (900, 16))
+    simplex = Simplex(centroids[:10].astype(float))
+    _, _, measured = nearest(vectors, simplex.apexes(simplex.distances(vectors.astype(float))), centroids, simplex)
+    assert measured < 900 * 40 / 10
+
+
 @pytest.mark.parametrize(("rows", "k"), [(300, 12), (5, 12), (1, 3)])
 def test_clusters(spark, rows, k):
     random = np.random.default_rng(rows)
