@@ -10,7 +10,9 @@ null map, which lacks every key.
 
 The reader stops after the first JSON value of a text.  To notice what
 follows it, the text is read as a member of an object with one more member
-behind it: that one is only found if the text is a single whole value.
+behind it, which is only found if no bracket in the text ends the object
+early.  The text is also read inside an array, which must then hold exactly
+one element: a comma in the text would add members to the object unnoticed.
 
 Spark's JSON reader accepts the bare ``NaN`` token the feed sometimes sends
 and hands it over as the text ``"NaN"`` with its quotes; a quoted ``"NaN"``
@@ -36,11 +38,16 @@ def _col(c) -> Column:
 
 
 def _whole(text, kind: str) -> Column:
-    """The text read as ``value`` of a type; ``end`` is null when the text is not one JSON value."""
+    """The text read as ``value`` of a type; ``end`` is null when the text has unpaired brackets or is no JSON."""
     wrapped = F.concat(F.lit('{"value":'), _col(text), F.lit(',"end":1}'))
     return F.from_json(wrapped, f"value {kind}, end int", {"allowSingleQuotes": "false"})
 
 
+def _single(text) -> Column:
+    """Whether the text is a single element when read inside an array."""
+    return F.size(F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})) == 1
+
+
 def _once(value: Column, result) -> Column:
     """``result`` of a value that is computed once however often it is used."""
     return F.get(F.transform(F.array(value), result), F.lit(0))
@@ -51,17 +58,17 @@ def parse_assets(text) -> Column:
     # One element that is not an object fails the typed reading; only such pages are read again.
     element = lambda x: F.when(x.startswith("{"), F.from_json(x, "map<string,string>", {"allowSingleQuotes": "false"}))
     mixed = F.transform(_whole(text, "array<string>")["value"], element)
-    return _once(_whole(text, ASSET_ARRAY_TYPE), lambda x: F.when(x["end"].isNotNull(), F.coalesce(x["value"], mixed)))
+    return _once(_whole(text, ASSET_ARRAY_TYPE), lambda x: F.when(x["end"].isNotNull() & _single(text), F.coalesce(x["value"], mixed)))
 
 
 def array_length(text) -> Column:
     """Element count when the text is a JSON array (blanks ignored), else null."""
-    return _once(_whole(text, "array<string>"), lambda x: F.when(x["end"].isNotNull() & x["value"].isNotNull(), F.size(x["value"])))
+    return _once(_whole(text, "array<string>"), lambda x: F.when(x["end"].isNotNull() & x["value"].isNotNull() & _single(text), F.size(x["value"])))
 
 
 def is_json(text) -> Column:
     """Whether the text is one whole JSON value; false for null.  Tolerates bare NaN."""
-    return F.coalesce(_whole(text, "string")["end"].isNotNull(), F.lit(False))
+    return F.coalesce(_whole(text, "string")["end"].isNotNull() & _single(text), F.lit(False))
 
 
 def page_shape(text) -> Column:

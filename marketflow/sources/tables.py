@@ -146,14 +146,17 @@ def overwrite_days(df: DataFrame, path: str) -> None:
 
     ``df`` may read from ``path`` itself, and an overwrite deletes old files before the new ones
     arrive.  So the new content is first written beside the history, in ``<path>.loads``.  If the
-    overwrite is interrupted, that copy is complete and :func:`finish_overwrite` applies it; the
-    copy is removed once its days are in place.
+    overwrite is interrupted, that copy is complete and :func:`finish_overwrite` applies it.  Once
+    its days are in place the copy is marked as done and only then removed, so that no later load
+    applies what an interrupted removal left of it.
     """
     spark = df.sparkSession
     copy = f"{_loads(path)}/{uuid.uuid4().hex}"
     df.select(*SNAPSHOT_COLUMNS, DAY_COLUMN).write.parquet(copy)
     _replace_days(spark, copy, path)
+    write_marker(spark, f"{copy}.done")
     remove_own_dir(spark, copy)
+    remove_own_dir(spark, f"{copy}.done")
 
 
 def replace_days(df: DataFrame, path: str, days: list[dt.date]) -> None:

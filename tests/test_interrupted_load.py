@@ -1,6 +1,7 @@
 """A load that stops while day folders are replaced is finished by the next one."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -29,6 +30,29 @@ def test_next_load_finishes_the_overwrite(spark, small_dir, tmp_path, monkeypatc
         assert normalized(tables.read_history(spark, broken).collect()) == normalized(tables.read_history(spark, whole).collect())
 
 
+def test_stopped_removal_of_an_applied_copy_loses_nothing(spark, small_dir, tmp_path, monkeypatch):
+    history, stage = (tables.read_table(spark, small_dir, name) for name in ("market_history", "market_stage"))
+    path = str(tmp_path / "history")
+    tables.write_history(history, path)
+
+    def stop(spark, copy):
+        # Some of the copy's files are gone, its _SUCCESS is still there.
+        parts = sorted(Path(copy).glob("part-*"))
+        assert len(parts) > 1
+        for part in parts[::2]:
+            part.unlink()
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "remove_own_dir", stop)
+        with pytest.raises(KeyboardInterrupt):
+            load_jobs.load_into_history(spark, path, stage.repartition(4), str(tmp_path / "q"))
+    loaded = normalized(tables.read_history(spark, path).collect())
+    load_jobs.load_into_history(spark, path, stage.limit(0), str(tmp_path / "q"))
+    assert normalized(tables.read_history(spark, path).collect()) == loaded
+    assert len(loaded) == load_jobs.load_stage_into_history(spark, small_dir).count()
+
+
 def test_refresh_reports_all_rejected_runs(spark, small_dir, tmp_path):
     attempts = tables.read_table(spark, small_dir, "fetch_attempts")
     tables.write_history(tables.read_table(spark, small_dir, "market_history"), str(tmp_path / "history"))

@@ -11,7 +11,13 @@ BODIES = [
     '[{"id": "a", "price": 1.5}]', '[{"id":"a"}] junk', '[{"id":"a"}][{"id":"b"}]', "[{'id':'a'}]", '[null, {"id":"a"}]',
     '[1, {"id":"a","x":{"y":[1,2]}}, "t", []]', "[]", " [ ] ", '{"status":{"error_message":"slow"}} junk', '{"status":{"error_message":"slow"}}',
     '{"status":"down"}', "{}", "<html>", "", "3", "null", '"text"', '[{"id":NaN}]', '[{"id":"a"},', '[{"id":"a","id2":null}]',
+    '[{"id":"a"}],"x":1', '{"error":1},"value":[{"id":"b"}]', '[{"id":"a"}],[{"id":"b"}]', '1,"end":1}', '[{"id":"a"}],"end":1}', "[1]]", "1],[1", ",", "[],",
 ]
+# A sound page damaged at every place: cut short, or with one character left out or put in.
+SOUND = '[{"id":"a","p":[1,{}]},{"id":null}]'
+BODIES += [SOUND[:i] for i in range(1, len(SOUND))] + [SOUND[:i] + SOUND[i + 1:] for i in range(len(SOUND))]
+BODIES += [SOUND[:i] + x + SOUND[i:] for i in range(len(SOUND) + 1) for x in ',]}["']
+BODIES = list(dict.fromkeys(BODIES))
 
 
 @pytest.fixture(scope="module")
