@@ -164,3 +164,36 @@ def with_previous(
         out = out.withColumn(f"{prefix}{c}", F.when(first, F.col(f"_b_{c}")).otherwise(F.col(f"_lag_{c}")))
     drop = ["_first_in_part", "_part", "_b_has"] + [f"_lag_{c}" for c in columns] + [f"_b_{c}" for c in columns]
     return out.drop(*drop)
+
+
+def carry_forward(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    value: str,
+    out: str,
+    order: Sequence[Column] = (),
+    hot_rows: int | None = None,
+) -> DataFrame:
+    """Add ``out``: the last non-null ``value`` of the key up to the row, the row's own included.
+
+    ``order`` ranks rows that are equal in ``order_col``.  A range without a value passes on what
+    came before it, so one summary row per range is enough to stitch the ranges together.
+    """
+    keys = list(keys)
+    tagged = split_hot_keys(df, keys, order_col, hot_rows=hot_rows)
+    w = Window.partitionBy(*keys, "_part").orderBy(_order_expr(order_col, True), *order).rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.withColumn(out, F.last(value, ignorenulls=True).over(w))
+    # The range's last value: the greatest by time, then by rank within it.
+    valued = tagged.filter(F.col(value).isNotNull())
+    at_end = Window.partitionBy(*keys, "_part", order_col).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    latest = valued.groupBy(*keys, "_part").agg(F.max(order_col).alias("_latest"))
+    ends = _null_safe_join(valued, latest, keys + ["_part"]).filter(F.col(order_col) == F.col("_latest"))
+    if order:
+        ends = ends.withColumn(value, F.last(value).over(at_end))
+    ends = ends.groupBy(*keys, "_part").agg(F.any_value(value).alias("_end"))
+    parts = tagged.select(*keys, "_part").distinct()
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    brought = _null_safe_join(parts, ends, keys + ["_part"]).select(*keys, "_part", F.last("_end", ignorenulls=True).over(before).alias("_brought"))
+    joined = _null_safe_join(local, brought, keys + ["_part"])
+    return joined.withColumn(out, F.coalesce(out, "_brought")).drop("_brought", "_part")

@@ -1,66 +1,113 @@
-"""The paged source with a scripted transport: no network, no server."""
+"""The paged source with scripted answers and a replayed log: no network, no server."""
 
 import datetime as dt
 import json
+from collections import Counter
 
-from pyspark.sql import functions as F
+import pytest
 
 from marketflow.operators import fetch
-from marketflow.sources.http_pages import read_pages
+from marketflow.plans.fetch_jobs import ACCEPTED_PAGES_SQL
+from marketflow.schemas import FETCH_ATTEMPT_SCHEMA
+from marketflow.sources import tables
+from marketflow.sources.http_pages import HttpApi, LoggedAnswers, Pace, Run, is_accepted, logged_runs, read_pages
+from marketflow.sources.store import FileStore
+from marketflow.streaming.jobs import StreamFolders, fetched_pages
+from tests.oracle import assert_same_rows
 
 # Made-up asset objects and API replies for the test.
-ASSETS = json.dumps([{"id": "alpha", "symbol": "alp", "name": "Alpha", "current_price": 1.5,
-                      "market_cap": 10, "total_volume": 2}])
-SCRIPT = {
-    1: [(200, ASSETS)],
-    2: [(429, "{}"), (500, "{}"), (200, ASSETS)],
-    3: [(429, '{"status":{"error_message":"slow down"}}')] * 3,
-    4: [(500, "{}")] * 3,
-    5: [(502, "<html>")] * 3,
-    6: [(200, "[]")],
-    7: ["raise"],
-}
+ASSETS = json.dumps([{"id": "alpha", "symbol": "alp", "name": "Alpha", "current_price": 1.5, "market_cap": 10, "total_volume": 2}])
+TS = dt.datetime(2024, 3, 10, 2, 30, 0, 123456)
 
 
 def scripted(url, params, timeout):
-    page = params["page"]
-    calls = scripted.calls.setdefault(page, 0)
-    scripted.calls[page] = calls + 1
-    reply = SCRIPT[page][min(calls, len(SCRIPT[page]) - 1)]
-    if reply == "raise":
+    replies = {1: (200, ASSETS), 2: (200, ASSETS), 3: (429, '{"status":{"error_message":"slow down"}}'), 6: (200, "[]")}
+    if params["page"] not in replies:
         raise ConnectionError("connection reset")
-    return reply
-
-
-scripted.calls = {}
-
-
-def test_pages_attempts_and_outcomes(spark):
-    scripted.calls = {}
-    ts = dt.datetime(2024, 3, 10, 2, 30, 0, 123456)
-    rows = read_pages(spark, "https://api.example.invalid/markets", {"per_page": 250}, list(SCRIPT),
-                      "manual__test", ts, transport=scripted, pause_s=0).cache()
-    per_page = {r.page_number: r.n for r in rows.groupBy("page_number").agg(F.count("*").alias("n")).collect()}
-    assert per_page == {1: 1, 2: 3, 3: 3, 4: 3, 5: 3, 6: 1, 7: 1}
-    outcomes = {r.page_number: (r.attempts, r.final_status, r.outcome) for r in fetch.page_outcomes(rows).collect()}
-    assert outcomes[1] == (1, 200, "accepted")
-    assert outcomes[2] == (3, 200, "accepted")
-    assert outcomes[3] == (3, 429, "failed")
-    assert outcomes[6] == (1, 200, "empty")
-    assert outcomes[7] == (1, None, "transport")
-    failed = {r.page_number: (r.error_message, r.body_parse_error) for r in fetch.failed_pages(rows).collect()}
-    assert failed[3] == ("slow down", False)
-    assert failed[4] == ("Unknown API error", False)
-    assert failed[5] == (None, True)
-    decisions = fetch.run_decisions(fetch.page_outcomes(rows)).collect()[0]
-    assert decisions.status == "rejected" and decisions.failed_page == 3 and decisions.reason == "failed"
-    assert rows.select("batch_ts").distinct().collect()[0][0] == ts
-
-
-def test_pages_are_requested_in_turn_with_pauses(spark):
-    args = spark, "https://api.example.invalid/markets", {}, [1, 6, 1, 6], "manual__test", dt.datetime(2024, 3, 10)
-    one = read_pages(*args, transport=scripted, pause_s=0.2)
+    return replies[params["page"]]
+
+
+API = HttpApi("https://api.example.invalid/markets", {"per_page": 250}, transport=scripted)
+
+
+@pytest.mark.parametrize(("pages", "requests", "reason"), [
+    ((1, 2), [(1, 200), (2, 200)], None), ((1, 3, 2), [(1, 200), (3, 429), (3, 429), (3, 429)], "failed"),
+    ((6, 1), [(6, 200)], "empty"), ((2, 9, 1), [(2, 200), (9, None)], "transport"),
+])
+def test_run_ends_at_its_first_page_that_is_not_accepted(spark, pages, requests, reason):
+    rows = read_pages(spark, API, [Run("manual__test", TS, pages)], Pace(pause_s=0)).collect()
+    assert [(r.page_number, r.status_code) for r in rows] == requests and {r.batch_ts for r in rows} == {TS}
+    decision = fetch.run_decisions(fetch.page_outcomes(spark.createDataFrame(rows, FETCH_ATTEMPT_SCHEMA))).collect()[0]
+    assert decision.reason == reason
+
+
+def test_pauses_follow_successes_and_runs_share_the_tasks(spark):
+    runs = [Run(f"run{i}", TS, (1, 2)) for i in range(5)]
+    one = read_pages(spark, API, runs[:2], Pace(pause_s=0.2))
     assert one.rdd.getNumPartitions() == 1
     times = [r.requested_ts for r in one.collect()]
     assert len(times) == 4 and all((b - a).total_seconds() >= 0.2 for a, b in zip(times, times[1:]))
-    assert read_pages(*args, transport=scripted, max_parallel=3).rdd.getNumPartitions() == 3
+    several = read_pages(spark, API, runs, Pace(pause_s=0), max_parallel=3)
+    assert several.rdd.getNumPartitions() == 3 and several.count() == 10
+
+
+@pytest.mark.parametrize("body", [None, "", "[]", "{}", "[1", "[1]", "[NaN] ", '[{"id":"a"}],"x":1'])
+def test_accepted_like_page_outcomes(spark, body):
+    log = spark.createDataFrame([("r", TS, 1, 1, TS, 200, body, None)], FETCH_ATTEMPT_SCHEMA)
+    assert is_accepted(200, body) == (fetch.page_outcomes(log).collect()[0].outcome == "accepted")
+
+
+@pytest.fixture(scope="module")
+def log(spark, sf_dir, tmp_path_factory):
+    attempts = tables.read_table(spark, sf_dir, "fetch_attempts")
+    return attempts, LoggedAnswers.store(attempts, str(tmp_path_factory.mktemp("log")))
+
+
+def test_live_requests_equal_the_paced_ones(spark, log):
+    attempts, answers = log
+    made = read_pages(spark, answers, logged_runs(attempts), Pace(pause_s=0), max_parallel=5)
+    wanted = fetch.paced_requests(attempts).select("run_id", "page_number", "attempt", "status_code")
+    assert sorted(made.select(*wanted.columns).collect(), key=str) == sorted(wanted.collect(), key=str)
+
+
+class Counted:
+    """Answers of a log that write down each request and break off after a number of them."""
+
+    def __init__(self, answers, folder, limit):
+        self.answers, self.folder, self.limit = answers, folder, limit
+
+    def __call__(self, run_id, page, attempt):
+        with open(f"{self.folder}/requests", "a+") as made:
+            made.seek(0)
+            if len(made.readlines()) >= self.limit:
+                # Not an Exception: it ends the task instead of counting as a failed request.
+                raise KeyboardInterrupt
+            made.write(f"{run_id} {page} {attempt}\n")
+        return self.answers(run_id, page, attempt)
+
+
+def test_stopped_stream_asks_for_no_page_again(spark, sf_dir, log, tmp_path):
+    attempts, answers = log
+    folders = StreamFolders(str(tmp_path / "pages"), "*", str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+    runs = logged_runs(attempts)
+    fetch_all = lambda limit, runs: fetched_pages(spark, folders, Counted(answers, tmp_path, limit), runs, Pace(pause_s=0))
+    for limit in (20, 60):
+        with pytest.raises(Exception):
+            fetch_all(limit, runs[:20])
+    fetch_all(10**6, runs[:20])
+    # Four more runs are added; the first twenty are done.
+    found = fetch_all(10**6, runs)
+    assert_same_rows(found, ACCEPTED_PAGES_SQL, sf_dir)
+    made = Counter(open(tmp_path / "requests").read().splitlines())
+    accepted = {(r.run_id, r.page_number) for r in found.collect()}
+    assert {tuple(x.rsplit(" ", 2)[:2]) for x, n in made.items() if n > 1} & {(run, str(page)) for run, page in accepted} == set()
+
+
+def test_file_store(tmp_path):
+    store = FileStore(f"file:{tmp_path}/a b")
+    assert store.read("x/y.json") is None
+    store.write("x/y.json", b"1")
+    store.write("x/y.json", b"2")
+    assert store.read("x/y.json") == b"2" and len(list((tmp_path / "a b" / "x").iterdir())) == 1
+    store.remove("x/y.json")
+    assert store.read("x/y.json") is None
