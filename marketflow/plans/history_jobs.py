@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.operators import history as ops
+from marketflow.operators import summaries
 from marketflow.sources import tables
 from marketflow.session import fresh_dir
 
@@ -103,6 +104,12 @@ def run_history_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ops.run_audit(runs, _history(spark, sf_dir), AUDIT_BEFORE)
 
 
+def rolling_30day_price_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store daily price summaries of the history and merge them into one of the last 30 days for every asset and day."""
+    path = summaries.store_summaries(_history(spark, sf_dir), f"{fresh_dir(spark, 'summaries')}/daily")
+    return summaries.rolling_summary(summaries.read_summaries(spark, path), days=30)
+
+
 def market_breadth_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ops.market_breadth(_history(spark, sf_dir))
 
