@@ -21,8 +21,9 @@ from marketflow.functions.jsontext import (
     BARE_NAN_TEXT, is_json, measure_converts, measure_value, missing_keys, parse_assets,
 )
 from marketflow.functions.timefmt import calendar_date, parse_iso
+from marketflow.operators.fetch import last_responses, page_outcome
 from marketflow.operators.pick import lowest_page_per_key
-from marketflow.schemas import MEASURE_COLUMNS, REQUIRED_ASSET_KEYS, SNAPSHOT_COLUMNS
+from marketflow.schemas import MARKETS_SOURCE, MEASURE_COLUMNS, REQUIRED_ASSET_KEYS, SNAPSHOT_COLUMNS
 from marketflow.sources.tables import materialize
 
 BATCH = "object_key"
@@ -225,15 +226,46 @@ def key_drift(envelopes: DataFrame) -> DataFrame:
     return out.withColumn("required", F.col("key_name").isin(*REQUIRED_ASSET_KEYS))
 
 
-def run_report(outcomes: DataFrame, history: DataFrame) -> DataFrame:
+def checked_pages(attempts: DataFrame) -> DataFrame:
+    """Every page's outcome with its parsed assets and their first defect, from a single reading of its text."""
+    read = F.when(F.col("status_code") < 400, F.col("body"))
+    pages = with_page_checks(last_responses(attempts).withColumn("data", read))
+    shape = F.when(F.col("n_assets") > 0, F.lit("accepted")).when(F.col("n_assets") == 0, F.lit("empty")).otherwise(F.lit("not_array"))
+    outcome = page_outcome(shape)
+    return pages.select(
+        "run_id", "page_number", "batch_ts", "attempts", F.col("status_code").alias("final_status"), outcome.alias("outcome"), "body",
+        F.when(outcome == "accepted", F.col("_assets")).alias("assets"), F.when(outcome == "accepted", F.col("defect")).alias("defect"),
+    )
+
+
+def loadable_rows(pages: DataFrame) -> DataFrame:
+    """Typed rows of the runs whose pages are all accepted and without a defect."""
+    sound = pages.groupBy("run_id").agg(F.bool_and((F.col("outcome") == "accepted") & F.col("defect").isNull()).alias("sound")).filter("sound")
+    assets = pages.join(sound, "run_id", "left_semi").select(
+        "page_number", F.col("batch_ts").cast("string").alias("ingestion_ts"), F.lit(MARKETS_SOURCE).alias("source"), F.explode("assets").alias("obj")
+    )
+    return typed_rows(assets)
+
+
+def defective_runs(pages: DataFrame) -> DataFrame:
+    """Fully accepted runs with a defective page: its number, the reason and the number of such pages."""
+    runs = pages.groupBy("run_id").agg(
+        F.max("batch_ts").alias("ingestion_ts"), F.bool_and(F.col("outcome") == "accepted").alias("accepted"),
+        F.min(F.when(F.col("defect").isNotNull(), F.struct("page_number", "defect"))).alias("first"), F.count("defect").alias("defect_pages"),
+    )
+    return runs.filter(F.col("accepted") & (F.col("defect_pages") > 0)).select(
+        "run_id", "ingestion_ts", "first.page_number", F.col("first.defect").alias("reason"), "defect_pages"
+    )
+
+
+def run_report(pages: DataFrame, history: DataFrame) -> DataFrame:
     """Per fetched run: the step that stops it, the pages at fault, and the keys it brings to the history.
 
-    ``outcomes`` holds each page's outcome and body.  A run stops at ``extract`` when a page is not
+    ``pages`` are stored :func:`checked_pages`.  A run stops at ``extract`` when a page is not
     accepted, else at ``transform`` when a page holds a defective element.
     """
     accepted = F.col("outcome") == "accepted"
-    pages = with_page_checks(outcomes.withColumn("data", F.when(accepted, F.col("body"))).drop("body"))
-    defective = accepted & F.col("defect").isNotNull()
+    defective = F.col("defect").isNotNull()
     at_fault = lambda bad: F.sort_array(F.collect_set(F.when(bad, F.col("page_number"))))
     runs = pages.groupBy("run_id").agg(
         F.max("batch_ts").alias("batch_ts"), at_fault(~accepted).alias("_missing"), at_fault(defective).alias("_defective"),
@@ -247,7 +279,7 @@ def run_report(outcomes: DataFrame, history: DataFrame) -> DataFrame:
         F.when(extract, F.col("_outcome")).when(transform, F.lit("bad_asset")).alias("reason"),
     )
     loaded = runs.filter(F.col("failed_step").isNull()).select("run_id")
-    assets = pages.join(loaded, "run_id", "left_semi").select("run_id", F.col("batch_ts").alias("ingestion_ts"), F.explode("_assets").alias("obj"))
+    assets = pages.join(loaded, "run_id", "left_semi").select("run_id", F.col("batch_ts").alias("ingestion_ts"), F.explode("assets").alias("obj"))
     keys = assets.groupBy("run_id", "ingestion_ts", F.col("obj")["id"].alias("coin_id")).agg(F.count(F.lit(1)).alias("_n"))
     held = history.select("coin_id", "ingestion_ts").join(keys, ["coin_id", "ingestion_ts"], "left_semi").distinct()
     keys = keys.join(held.withColumn("_held", F.lit(True)), ["coin_id", "ingestion_ts"], "left")

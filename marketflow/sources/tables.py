@@ -222,6 +222,13 @@ def split_batches(rows: DataFrame, path: str) -> list[DataFrame]:
     return [rows.sparkSession.read.schema(SNAPSHOT_DDL).parquet(f"{path}/batch={time}") for time in times]
 
 
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All rows that :func:`split_batches` stored."""
+    if not any(name.startswith("batch=") for name in child_names(spark, path)):
+        return spark.createDataFrame([], SNAPSHOT_DDL)
+    return spark.read.schema(SNAPSHOT_DDL).parquet(path).select(*SNAPSHOT_COLUMNS)
+
+
 def append_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Append rows to a catalog table; not idempotent, like ``INSERT INTO``."""
     rows.write.insertInto(_ident(table))

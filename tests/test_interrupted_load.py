@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from marketflow.operators import payload
 from marketflow.plans import fetch_jobs, load_jobs
+from marketflow.schemas import SNAPSHOT_COLUMNS
 from marketflow.sources import tables
 from tests.oracle import normalized
 
@@ -63,3 +65,22 @@ def test_refresh_reports_all_rejected_runs(spark, small_dir, tmp_path):
     pages = ["run_id", "page_number"]
     assert sorted(reported.select(*pages, "reason").collect()) == sorted(outcomes.select(*pages, "outcome").collect())
     assert spark.table("strict_staging.stg_market").count() == tables.read_history(spark, str(tmp_path / "history")).count()
+
+
+def test_refresh_passes_each_loaded_run_through_the_stage(spark, small_dir, tmp_path, monkeypatch):
+    attempts, history = tables.read_table(spark, small_dir, "fetch_attempts"), str(tmp_path / "history")
+    tables.write_history(tables.read_table(spark, small_dir, "market_history"), history)
+    write, seen = tables.write_stage, []
+
+    def staged(batch, path):
+        write(batch, path)
+        seen.append(normalized(spark.read.parquet(path).collect()))
+
+    monkeypatch.setattr(tables, "write_stage", staged)
+    report = {r.run_id: r for r in fetch_jobs.refresh_run_report(spark, small_dir).collect()}
+    loaded = sorted(r.batch_ts for r in report.values() if r.failed_step is None)
+    times = SNAPSHOT_COLUMNS.index("ingestion_ts")
+    assert [{row[times] for row in stage} for stage in seen] == [{ts} for ts in loaded] and loaded
+    # Each stage holds just its run's assets.
+    rows = payload.loadable_rows(payload.checked_pages(attempts))
+    assert normalized(row for stage in seen for row in stage) == normalized(rows.collect())
