@@ -1,5 +1,7 @@
 """Page texts and URL rules on invented pages."""
 
+import time
+
 import pytest
 
 from marketflow.llm.html_text import extract_text, learned_tree, main_text
@@ -41,6 +43,43 @@ def test_adverts_notices_and_comments_go_wherever_they_stand(foreign):
     assert main_text(page, learned_tree()) == f"Title\n{PROSE.strip()}\n{PROSE.strip()}\nOne\nTwo"
 
 
+@pytest.mark.parametrize("article", ["<article>{}</article>", "<div>{}</div>"])
+@pytest.mark.parametrize("size", [10, 48, 60, 300])
+@pytest.mark.parametrize("part", [
+    "<form><p>{}</p></form>", "<div class='sidebar'>{}</div>", "<div class='footer'><p>{}</p></div>", "<div id='site-menu'>{}</div>", "<div class='ad-box'>{}</div>",
+])
+def test_named_parts_go_whatever_their_size(article, size, part):
+    part = part.format("stay with us " * (size // 3))
+    text = f"<h1>Title</h1><p>{PROSE}</p>{{}}<p>{PROSE}</p>"
+    wanted = f"Title\n{PROSE.strip()}\n{PROSE.strip()}"
+    assert main_text(article.format(text.format(part)), learned_tree()) == wanted
+    assert main_text(article.format(text.format("")) + part, learned_tree()) == wanted
+
+
+@pytest.mark.parametrize("article", ["<article>{}</article>", "<div>{}</div>"])
+def test_adverts_within_a_paragraph_go_and_linked_paragraphs_stay(article):
+    # A made-up advert.
+    page = f"<h1>Title</h1><p>One <span class='ad'>Buy <b>now</b> <a href='/x'>here</a></span>two {PROSE}</p><p><a href='/y'>A whole line that is a link</a></p><p>{PROSE}</p>"
+    wanted = f"Title\nOne two {PROSE.strip()}\nA whole line that is a link\n{PROSE.strip()}"
+    assert main_text(article.format(page), learned_tree()) == wanted
+
+
+def test_pages_built_of_widgets_keep_their_text():
+    widgets = "".join(f"<div class='page-widget'><p>{PROSE}</p></div>" for _ in range(5))
+    page = f"<div class='menu'><a>Home</a></div><h1>Title</h1>{widgets}<div class='footer'>Write to us at any time</div>"
+    assert main_text(page, learned_tree()) == "\n".join(["Title", *[PROSE.strip()] * 5])
+
+
+@pytest.mark.parametrize("piece", [
+    "<a ", "<a<", "<a '", '<a "', "<a '\"", "<div>", "<li>", "<td></td>", "</b></i></div>", "<!", "<!--", "&", "<p class='", "<script", "<a b=c ", "<div><li></p>",
+])
+def test_malformed_pages_take_linear_time(piece):
+    page = "<table><td><table>" + "<div>" * 20_000 + piece * (1_000_000 // len(piece)) + "</ul>" * 20_000
+    start = time.process_time()
+    main_text(page, learned_tree())
+    assert time.process_time() - start < 20
+
+
 def test_extracted_columns(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<article>é\U0001f600</article>", "old")], "page_id long, html string, text string")
     assert sorted(extract_text(pages, "html", ["page_id", "text"]).collect()) == [(1, "", 0), (2, "é\U0001f600", 2)]
