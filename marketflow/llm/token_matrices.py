@@ -12,7 +12,6 @@ import base64
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANKS = "byte_bpe_50k.tiktoken"
 #: Tokens that a task gathers before it packs them.
 BUFFER = 4_000_000
-CACHED = 300_000
+#: Characters of parts that an encoder remembers before it starts anew.
+CACHED = 4_000_000
+LONGEST_BLANK = 100_000
 
 
 class Encoder:
@@ -36,30 +37,37 @@ class Encoder:
 
     A blank between two other characters always starts a new token, so such parts can be
     encoded on their own.  Texts with two white-space characters in a row are encoded whole.
+
+    The encoder fails on white space of a million characters.  Runs of more than ``LONGEST_BLANK``
+    are therefore encoded in pieces of that length; their tokens still give the text back.
     """
 
     def __init__(self, path: str) -> None:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.padding = len(ranks)
-        self.whole = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.parts: dict[str, list[int]] = {}
+        self._encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.known: dict[str, bytes] = {}
+        self.held = 0
+
+    def whole(self, text: str) -> list[int]:
+        ids, start = [], 0
+        for run in re.finditer(r"\s\s+", text) if len(text) > LONGEST_BLANK else ():
+            for end in range(run.start() + LONGEST_BLANK, run.end(), LONGEST_BLANK):
+                ids += self._encode(text[start:end])
+                start = end
+        return ids + self._encode(text[start:])
 
     def __call__(self, text: str) -> np.ndarray:
         if re.search(r"\s\s", text):
             return np.array(self.whole(text), np.uint32)
-        first, *rest = text.split(" ")
-        known, out = self.parts, [self.whole(first)]
-        for part in rest:
-            ids = known.get(part)
-            if ids is None:
-                ids = self.whole(" " + part)
-                if len(known) >= CACHED:
-                    known.clear()
-                if len(part) < 32:
-                    known[part] = ids
-            out.append(ids)
-        return np.fromiter(chain.from_iterable(out), np.uint32)
+        first, *parts = text.split(" ")
+        if self.held > CACHED:
+            self.known, self.held = {}, 0
+        for part in set(parts).difference(self.known):
+            self.known[part] = np.array(self.whole(" " + part), np.uint32).tobytes()
+            self.held += len(part) + 1
+        return np.frombuffer(b"".join([np.array(self.whole(first), np.uint32).tobytes(), *map(self.known.__getitem__, parts)]), np.uint32)
 
 
 class RoomTree:
@@ -122,18 +130,18 @@ def token_matrices(docs: DataFrame, key: str, text: str, ranks: str, length: int
       padding fit (``id_bytes``), else of 4;
     * ``cu_seqlens``: cumulative lengths of the segments over the whole matrix, padding included;
     * ``position_resets``: the offsets at which positions start over, one for each segment;
-    * ``segments``: for each segment the document and the token at which it starts there; both are
-      null for padding.
+    * ``segments``: for each segment the document, the token at which it starts there, and the
+      document's ``row``, which tells rows with the same key apart; all are null for padding.
 
     Texts that are null or empty have no token and no segment.
     """
     name = os.path.basename(ranks)
     docs.sparkSession.sparkContext.addFile(ranks)
-    source = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text <> ''")
+    source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("row")).where("text <> ''")
     kind = source.schema["key"].dataType.simpleString()
     schema = (
         "n_rows int, id_bytes int, ids binary, cu_seqlens array<int>, position_resets array<int>, "
-        f"segments array<struct<doc:{kind},start:int>>"
+        f"segments array<struct<doc:{kind},start:int,row:bigint>>"
     )
 
     def matrices(keys: list, ids: list[np.ndarray], padding: int) -> Iterator[dict]:
@@ -149,10 +157,10 @@ def token_matrices(docs: DataFrame, key: str, text: str, ranks: str, length: int
                     matrix[i, place : place + n] = ids[doc][start : start + n]
                     place += n
                     ends.append(i * length + place)
-                    segments.append({"doc": keys[doc], "start": start})
+                    segments.append({"doc": keys[doc][0], "start": start, "row": keys[doc][1]})
                 if place < length:
                     ends.append((i + 1) * length)
-                    segments.append({"doc": None, "start": None})
+                    segments.append({"doc": None, "start": None, "row": None})
             yield {
                 "n_rows": len(block), "id_bytes": dtype.itemsize, "ids": matrix.tobytes(), "cu_seqlens": ends,
                 "position_resets": ends[:-1], "segments": segments,
@@ -170,8 +178,8 @@ def token_matrices(docs: DataFrame, key: str, text: str, ranks: str, length: int
 
         for batch in batches:
             arrow = _arrow_schema(batch.schema.field("key").type)
-            for doc, body in zip(batch.column("key").to_pylist(), batch.column("text"), strict=True):
-                keys.append(doc)
+            for doc, row, body in zip(batch["key"].to_pylist(), batch["row"].to_pylist(), batch["text"], strict=True):
+                keys.append((doc, row))
                 ids.append(encode(body.as_py()))
                 held += len(ids[-1])
                 if held >= BUFFER:
@@ -185,7 +193,7 @@ def token_matrices(docs: DataFrame, key: str, text: str, ranks: str, length: int
 
 def _arrow_schema(key: pa.DataType) -> pa.Schema:
     numbers = pa.list_(pa.int32())
-    segment = pa.struct([("doc", key), ("start", pa.int32())])
+    segment = pa.struct([("doc", key), ("start", pa.int32()), ("row", pa.int64())])
     return pa.schema([
         ("n_rows", pa.int32()), ("id_bytes", pa.int32()), ("ids", pa.binary()), ("cu_seqlens", numbers),
         ("position_resets", numbers), ("segments", pa.list_(segment)),

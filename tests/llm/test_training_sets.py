@@ -1,5 +1,6 @@
 """Mixing, packing and token matrices, and the pipeline over them."""
 
+import base64
 import os
 import random
 from collections import defaultdict
@@ -145,6 +146,23 @@ def test_matrices_give_all_tokens_back(spark, ranks):
     assert {k: sum((ids for _, ids in sorted(v)), []) for k, v in parts.items()} == {k: encode.whole(t) for k, t in docs if t}
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", "\u3000", "\r\n"])
+def test_three_million_blanks_give_the_text_back(ranks, blank):
+    with open(ranks, "rb") as lines:
+        tokens = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
+    encode = Encoder(ranks)
+    for text in ("a" + blank * (3_000_000 // len(blank)) + "b c", blank * 250_000, "a b  c" + blank * 100_000 + " d"):
+        assert b"".join(tokens[i] for i in encode(text).tolist()).decode() == text
+
+
+def test_segments_of_repeated_ids_and_empty_tables(spark, ranks):
+    docs = spark.createDataFrame([(1, "one text " * 90), (1, "another one " * 90), (None, "third"), (1, "one text " * 90)], "doc_id long, text string")
+    found = [s for m in token_matrices(docs, "doc_id", "text", ranks, length=128).collect() for s in m["segments"] if s["row"] is not None]
+    assert len({(s["row"], s["start"]) for s in found}) == len(found) and len({s["row"] for s in found}) == 4
+    assert sorted(str(doc) for _, doc in {(s["row"], s["doc"]) for s in found}) == ["1", "1", "1", "None"]
+    assert token_matrices(docs.limit(0), "doc_id", "text", ranks).count() == 0
+
+
 def test_documents_with_letters_stay_without_language_labels(spark):
     docs = spark.createDataFrame([(1, "plain words", None, "s", 11), (2, "12 34", None, "s", 5), (3, None, None, "s", 0), (4, "été", None, "s", 3)], DOCS)
     assert sorted(r["doc_id"] for r in corpus_pipeline.keep_languages(spark, docs, "").collect()) == [1, 4]
