@@ -9,6 +9,7 @@ inner products.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,18 +21,25 @@ from pyspark.sql import functions as F
 
 from marketflow.llm.common import below_share, saved, table
 
-#: Index rows and queries that are compared in one task at once.
+#: Index rows that a task holds at once, queries compared with them at once, visits
+#: sent on at once, and tasks that share the tiles.
 TILE = 4096
+BLOCK = 256
+VISITS = 8192
+MOST_TASKS = 10_000
+#: Centroids of a half: enough for pairs of about ``TILE`` rows, but no more than a sample can place.
+LEAST_CENTROIDS, MOST_CENTROIDS = 4, 128
 
 
 @dataclass
 class MultiIndex:
-    """Two codebooks, the sample they were fitted on, the share of the index to visit, and rows per centroid pair."""
+    """Two codebooks, the sample they were fitted on, the share of the index to visit, and tiles and rows per centroid pair."""
 
     books: tuple[np.ndarray, np.ndarray]
     keys: np.ndarray
     sample: np.ndarray
     share: float
+    tiles: np.ndarray | None = None
     sizes: np.ndarray | None = None
 
     def distances(self, vectors: np.ndarray) -> list[np.ndarray]:
@@ -77,9 +85,14 @@ def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     return rows.where(F.size("vector") == (common["n"] if common else 0))
 
 
-def fit_index(rows: DataFrame, neighbours: int, centroids: int = 8, max_sample: int = 8192, recall: float = 0.97) -> MultiIndex | None:
-    """Fit codebooks and the share to visit on about ``max_sample`` rows, chosen by a hash of their key."""
-    chosen = rows.where(below_share("key", min(1.0, max_sample / max(rows.count(), 1)))).toArrow().sort_by("key")
+def fit_index(rows: DataFrame, neighbours: int, max_sample: int = 8192, recall: float = 0.97) -> MultiIndex | None:
+    """Fit codebooks and the share to visit on about ``max_sample`` rows, chosen by a hash of their key.
+
+    The number of centroids grows with the square root of the rows.
+    """
+    total = rows.count()
+    centroids = min(MOST_CENTROIDS, max(LEAST_CENTROIDS, math.ceil(math.sqrt(total / TILE))))
+    chosen = rows.where(below_share("key", min(1.0, max_sample / max(total, 1)))).toArrow().sort_by("key")
     if not len(chosen):
         return None
     keys = chosen["key"].to_numpy()
@@ -127,58 +140,66 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, key: str, vector:
     index.sizes = np.zeros(len(index.books[0]) * len(index.books[1]), np.int64)
     for cell, n in placed.groupBy("cell").count().collect():
         index.sizes[cell] = n
+    # Tiles are numbered through all cells; ``tiles`` holds the first of each cell and the end.
+    index.tiles = np.concatenate([[0], np.cumsum(-(-index.sizes // TILE))])
     sized = spark.sparkContext.broadcast(index)
 
-    asked = usable(queries, key, vector)
-    query_tiles = max(1, -(-asked.count() // TILE))
-
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = sized.value
-        wanted = max(index.share * index.sizes.sum(), k + 1)
+        wanted, sample_cells = max(index.share * index.sizes.sum(), k + 1), index.cells(index.sample)
+        for batch in batches:
+            for asked in (batch.iloc[top : top + BLOCK] for top in range(0, len(batch), BLOCK)):
+                vectors, keys = np.stack(asked["vector"]), asked["key"].to_numpy()
+                likeness = vectors @ index.sample.T
+                likeness[keys[:, None] == index.keys] = -np.inf
+                for i, (one, two) in enumerate(zip(*index.distances(vectors), strict=True)):
+                    met, seen = 0, np.zeros(len(index.sizes), bool)
+                    for a, b in by_distance(one, two):
+                        cell = a * len(two) + b
+                        seen[cell] = True
+                        met += index.sizes[cell]
+                        if met >= wanted:
+                            break
+                    # The sample's rows in the visited cells give a lower bound for the k-th result.
+                    known = likeness[i, seen[sample_cells]]
+                    floor = np.partition(known, -k)[-k] if len(known) >= k else -np.inf
+                    tiles = np.flatnonzero(np.repeat(seen, np.diff(index.tiles)))
+                    for top in range(0, len(tiles), VISITS):
+                        some = tiles[top : top + VISITS]
+                        yield pd.DataFrame({"key": keys[i], "vector": [asked["vector"].iloc[i]] * len(some), "floor": floor, "tile": some, "asks": True})
+
+    def compare(asked: pd.DataFrame, items: np.ndarray, keys: np.ndarray) -> pd.DataFrame:
+        vectors, own = np.stack(asked["vector"]), asked["key"].to_numpy()
+        likeness = vectors @ items.T
+        likeness[own[:, None] == keys] = -np.inf
+        least = np.partition(likeness, -k, 1)[:, -k] if len(keys) > k else np.full(len(own), -np.inf)
+        # The slack covers the rounding of the block product; each score is then summed alike.
+        i, j = np.nonzero((likeness >= np.maximum(least, asked["floor"].to_numpy())[:, None] - 1e-9) & (likeness > -np.inf))
+        return pd.DataFrame({"query_id": own[i], "key": keys[j], "score": (vectors[i] * items[j]).sum(1)})
+
+    def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Rows come tile by tile, the tile's index rows before the queries that visit it."""
+        tile, held, items, keys = None, [], None, None
         for batch in batches:
-            if not len(batch):
-                continue
-            asked = np.stack(batch["vector"])
-            likeness = asked @ index.sample.T
-            likeness[batch["key"].to_numpy()[:, None] == index.keys] = -np.inf
-            sample_cells, floor, visits = index.cells(index.sample), np.full(len(asked), -np.inf), []
-            for i, (one, two) in enumerate(zip(*index.distances(asked), strict=True)):
-                met, seen = 0, np.zeros(len(index.sizes), bool)
-                for a, b in by_distance(one, two):
-                    cell = a * len(two) + b
-                    seen[cell] = True
-                    visits.extend((i, cell, tile) for tile in range(-(-int(index.sizes[cell]) // TILE)))
-                    met += index.sizes[cell]
-                    if met >= wanted:
-                        break
-                # The sample's rows in the visited cells give a lower bound for the k-th result.
-                if len(known := likeness[i, seen[sample_cells]]) >= k:
-                    floor[i] = np.partition(known, -k)[-k]
-            row, cell, tile = np.array(visits).T
-            yield pd.DataFrame({"key": batch["key"].to_numpy()[row], "vector": batch["vector"].to_numpy()[row], "floor": floor[row], "cell": cell, "tile": tile})
-
-    def rank(_: tuple, index: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(index) and len(asked):
-            items, keys = np.stack(index["vector"]), index["key"].to_numpy()
-            for top in range(0, len(asked), 256):
-                block = asked.iloc[top : top + 256]
-                vectors, own = np.stack(block["vector"]), block["key"].to_numpy()
-                likeness = vectors @ items.T
-                likeness[own[:, None] == keys] = -np.inf
-                least = np.partition(likeness, -k, 1)[:, -k] if len(keys) > k else np.full(len(own), -np.inf)
-                # The slack covers the rounding of the block product; each score is then summed alike.
-                i, j = np.nonzero((likeness >= np.maximum(least, block["floor"].to_numpy())[:, None] - 1e-9) & (likeness > -np.inf))
-                found.append(pd.DataFrame({"query_id": own[i], "key": keys[j], "score": (vectors[i] * items[j]).sum(1)}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "key": [], "score": []})
-
-    tiles = F.array(*[F.lit(int(-(-n // TILE))) for n in index.sizes])
-    spread = F.pmod(F.xxhash64("key"), F.element_at(tiles, F.col("cell") + 1)).cast("int")
-    index_tiles = placed.withColumns({"tile": spread, "part": F.explode(F.sequence(F.lit(0), F.lit(query_tiles - 1)))})
-    visits = asked.mapInPandas(visit, f"key {kind}, vector array<double>, floor double, cell int, tile int")
-    visits = visits.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(query_tiles)).cast("int"))
-    on = ("cell", "tile", "part")
-    found = index_tiles.groupBy(*on).cogroup(visits.groupBy(*on)).applyInPandas(rank, f"query_id {kind}, key {kind}, score double")
+            for (number, asks), rows in batch.groupby(["tile", "asks"]):
+                if number != tile:
+                    tile, held, items = number, [], None
+                if not asks:
+                    held.append(rows)
+                    continue
+                if items is None:
+                    items, keys = np.stack(pd.concat([x["vector"] for x in held])), np.concatenate([x["key"] for x in held])
+                for top in range(0, len(rows), BLOCK):
+                    yield compare(rows.iloc[top : top + BLOCK], items, keys)
+
+    first, count = (F.array(*map(F.lit, x.tolist())) for x in (index.tiles[:-1], np.maximum(np.diff(index.tiles), 1)))
+    of_cell = lambda numbers: F.element_at(numbers, F.col("cell") + 1)
+    tile = (of_cell(first) + F.pmod(F.xxhash64("key"), of_cell(count))).cast("int")
+    index_rows = placed.select("key", "vector", F.lit(0.0).alias("floor"), tile.alias("tile"), F.lit(False).alias("asks"))
+    visits = usable(queries, key, vector).mapInPandas(visit, f"key {kind}, vector array<double>, floor double, tile int, asks boolean")
+    tasks = int(min(index.tiles[-1], MOST_TASKS, 1 + index.sizes.sum() // (TILE // 4)))
+    met = index_rows.union(visits).repartitionById(tasks, F.col("tile") % tasks).sortWithinPartitions("tile", "asks")
+    found = met.mapInPandas(rank, f"query_id {kind}, key {kind}, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "key")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("key").alias(key), "score")
