@@ -215,6 +215,26 @@ def extra_fields(envelopes: DataFrame) -> DataFrame:
     return lowest_page_per_key(fields).drop("page_number")
 
 
+def tag_totals(envelopes: DataFrame) -> DataFrame:
+    """Per snapshot time and tag of the accepted batches: assets with the tag, their market cap, and its share of all.
+
+    Of an asset served on several pages the lowest page counts.
+    """
+    rows = judged_pages(envelopes).filter(~F.col("rejected")).select(
+        parse_iso("ingestion_ts").alias("ingestion_ts"), "page_number", F.explode("_assets").alias("obj")
+    )
+    obj = F.col("obj")
+    tags = F.array_distinct(F.filter(_nested(obj["tags"], "[", "array<string>"), lambda x: x.isNotNull()))
+    assets = rows.select(obj["id"].alias("coin_id"), "ingestion_ts", "page_number", measure_value(obj["market_cap"]).alias("market_cap"), tags.alias("tags"))
+    assets = materialize(lowest_page_per_key(assets.filter(F.col("coin_id").isNotNull())), "tagged_assets")
+    market = assets.groupBy("ingestion_ts").agg(F.sum("market_cap").alias("_market"))
+    tagged = assets.select("ingestion_ts", "market_cap", F.explode("tags").alias("tag")).groupBy("ingestion_ts", "tag").agg(
+        F.count(F.lit(1)).alias("assets"), F.sum("market_cap").alias("total_market_cap")
+    )
+    share = F.try_divide("total_market_cap", "_market")
+    return tagged.join(market, "ingestion_ts").select("ingestion_ts", "tag", "assets", "total_market_cap", share.alias("market_cap_share"))
+
+
 def key_drift(envelopes: DataFrame) -> DataFrame:
     """Per day and top-level key: objects carrying it, how many hold JSON null, and whether it is required."""
     e = elements(envelopes).withColumn("ingestion_date", calendar_date(parse_iso("ingestion_ts")))

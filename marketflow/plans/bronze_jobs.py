@@ -70,6 +70,11 @@ def backfill_payload_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     return payload.extra_fields(_bronze(spark, sf_dir))
 
 
+def tag_totals_per_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Assets and market cap of every category, by landed run."""
+    return payload.tag_totals(_bronze(spark, sf_dir))
+
+
 def late_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bronze_audit.late_batches(_bronze(spark, sf_dir))
 
@@ -254,6 +259,17 @@ FROM ef WHERE object_key NOT IN (SELECT object_key FROM rejected) AND json_extra
 QUALIFY row_number() OVER (PARTITION BY json_extract_string(v, '$.id'), ingestion_ts ORDER BY page_number) = 1
 """
 
+TAG_TOTALS_PER_RUN_SQL = f"""
+WITH {_ELEMENTS},
+a AS (SELECT CAST(ingestion_ts AS TIMESTAMP) AS ts, {_number("$.market_cap", "cap")},
+             CASE WHEN json_type(v, '$.tags') = 'ARRAY' THEN list_distinct(CAST(json_extract(v, '$.tags') AS VARCHAR[])) END AS tags
+      FROM ef WHERE object_key NOT IN (SELECT object_key FROM rejected) AND json_extract_string(v, '$.id') IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY json_extract_string(v, '$.id'), ingestion_ts ORDER BY page_number) = 1),
+m AS (SELECT ts, sum(cap) AS market FROM a GROUP BY 1),
+t AS (SELECT ts, tag, count(*) AS assets, sum(cap) AS total FROM (SELECT ts, cap, unnest(tags) AS tag FROM a) GROUP BY 1, 2)
+SELECT ts AS ingestion_ts, tag, assets, total AS total_market_cap, CASE WHEN market <> 0 THEN total / market END AS market_cap_share FROM t JOIN m USING (ts)
+"""
+
 PAYLOAD_KEY_DRIFT_SQL = f"""
 WITH {_ELEMENTS},
 kv AS (SELECT CAST(CAST(ingestion_ts AS TIMESTAMP) AS DATE) AS ingestion_date, k AS key_name,
