@@ -16,7 +16,7 @@ from marketflow.functions.text import canonical_text
 from marketflow.functions.timefmt import calendar_date, compact_stamp, epoch_micros, iso_text, parse_iso
 from marketflow.operators.gold import latest_snapshot
 from marketflow.operators.pick import lowest_page_per_key, pick_row
-from marketflow.operators.sequence import with_previous
+from marketflow.operators.sequence import sum_before, with_previous
 from marketflow.schemas import SNAPSHOT_COLUMNS, TICKER_SOURCE
 from marketflow.sources.tables import materialize
 
@@ -130,34 +130,18 @@ def duplicate_keys_audit(history: DataFrame, keys=("coin_id", "ingestion_ts"), c
 def stale_assets(history: DataFrame) -> DataFrame:
     """Assets whose newest snapshot precedes the newest market run, with the runs they missed.
 
-    Counting runs after a time is a range lookup; it is answered per day:
-    runs on later days come from a per-day count, runs later on the same
-    day from an equi-join on that day.
+    Runs and last snapshots are put in one order, newest first, and the runs before a snapshot are
+    counted; no asset is paired with the runs that it missed.
     """
-    runs = _with_day(market_rows(history).select("ingestion_ts").distinct())
-    latest_run = runs.agg(F.max("ingestion_ts")).scalar()
-    last = _known(history).groupBy("coin_id").agg(F.max("ingestion_ts").alias("last_seen"))
-    stale = last.filter(F.col("last_seen") < latest_run).withColumn(DAY, calendar_date("last_seen"))
-    same_day = stale.join(runs.withColumnRenamed("ingestion_ts", "_run"), DAY).filter(
-        F.col("_run") > F.col("last_seen")
-    ).groupBy("coin_id").agg(F.count(F.lit(1)).alias("_same"))
-    later = _later_runs(stale.select(DAY).distinct(), runs)
-    out = stale.join(later, DAY, "left").join(same_day, "coin_id", "left")
-    return out.select(
-        "coin_id", "last_seen",
-        (F.coalesce("_later", F.lit(0)) + F.coalesce("_same", F.lit(0))).cast("bigint").alias("missed_runs"),
-    )
-
-
-def _later_runs(days: DataFrame, runs: DataFrame) -> DataFrame:
-    """For each day in ``days``, the number of runs on strictly later days."""
-    per_day = runs.groupBy(DAY).agg(F.count(F.lit(1)).alias("_n"))
-    marks = days.select(DAY, F.lit(0).cast("bigint").alias("_n"), F.lit(True).alias("_q")).unionByName(
-        per_day.select(DAY, "_n", F.lit(False).alias("_q"))
+    newest_first = (-epoch_micros("ingestion_ts")).alias("at")
+    runs = market_rows(history).select("ingestion_ts").distinct()
+    last = _known(history).groupBy("coin_id").agg(F.max("ingestion_ts").alias("ingestion_ts"))
+    marks = runs.select(F.lit(None).cast("string").alias("coin_id"), "ingestion_ts", newest_first, F.lit(1).alias("run")).unionByName(
+        last.select("coin_id", "ingestion_ts", newest_first, F.lit(0).alias("run"))
     )
-    # One row per day with a run or a question; the window runs over that calendar-sized table.
-    w = Window.orderBy(F.col(DAY).desc(), F.col("_q").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    return marks.withColumn("_later", F.coalesce(F.sum("_n").over(w), F.lit(0))).filter("_q").select(DAY, "_later")
+    counted = sum_before(materialize(marks.withColumn("all", F.lit(0)), "runs_and_last_seen"), ["all"], "at", "run", "missed_runs")
+    stale = counted.filter(F.col("coin_id").isNotNull() & (F.col("missed_runs") > 0))
+    return stale.select("coin_id", F.col("ingestion_ts").alias("last_seen"), F.col("missed_runs").cast("bigint").alias("missed_runs"))
 
 
 # ---- per day ---------------------------------------------------------------
@@ -270,25 +254,26 @@ def daily_close(history: DataFrame) -> DataFrame:
                     ["coin_id", DAY, "current_price"]).withColumnRenamed("current_price", "close")
 
 
+def _closes_with_returns(history: DataFrame) -> DataFrame:
+    """Each daily close with ``ret``, ln(close / previous close); null on an asset's first day."""
+    w = Window.partitionBy("coin_id").orderBy(DAY)
+    return daily_close(history).select("coin_id", DAY, F.log(F.col("close") / F.lag("close").over(w)).alias("ret"))
+
+
 def daily_log_returns(history: DataFrame) -> DataFrame:
     """ln(close / previous close) per asset, dated by the later close; gaps allowed."""
-    closes = daily_close(history)
-    w = Window.partitionBy("coin_id").orderBy(DAY)
-    return closes.select("coin_id", DAY, F.log(F.col("close") / F.lag("close").over(w)).alias("ret")).filter(
-        F.col("ret").isNotNull()
-    )
+    return _closes_with_returns(history).filter(F.col("ret").isNotNull())
 
 
 def return_volatility(history: DataFrame) -> DataFrame:
     """Count, mean and sample deviation of daily log returns per asset with two or more."""
-    closes = daily_close(history)
-    span = closes.groupBy("coin_id").agg(F.min(DAY).alias("first_date"), F.max(DAY).alias("last_date"))
-    stats = daily_log_returns(history).groupBy("coin_id").agg(
-        F.count(F.lit(1)).alias("returns"),
+    return _closes_with_returns(history).groupBy("coin_id").agg(
+        F.count("ret").alias("returns"),
         F.avg("ret").alias("mean_return"),
         F.stddev_samp("ret").alias("stddev_return"),
+        F.min(DAY).alias("first_date"),
+        F.max(DAY).alias("last_date"),
     ).filter(F.col("returns") >= 2)
-    return stats.join(span, "coin_id").select("coin_id", "returns", "mean_return", "stddev_return", "first_date", "last_date")
 
 
 def largest_assets(history: DataFrame, n: int = 50) -> DataFrame:
