@@ -47,15 +47,22 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return _where(docs, lambda rows, text, keep: identify_languages(rows, model, text, keep), good)
 
 
+def _row(docs: DataFrame) -> Column:
+    """Tells documents apart that repeat an id with different texts; those without an id come last."""
+    return F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("text"))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id.
 
-    Of rows that repeat an id one stays.  Documents without an id can't stand for a group and all stay.
+    Rows that repeat an id, or have none, are judged by their texts like all others.
     """
-    named = docs.where("doc_id is not null")
-    prints = saved(add_fingerprints(named, "text", ["doc_id"]), "fingerprints")
-    first = near_duplicates(prints, "doc_id").where("doc_id = component_id").select("doc_id")
-    return named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    rows = docs.select(_row(docs).alias("row"), docs["text"]).select("row.*", F.col("text").alias("body"))
+    prints = saved(add_fingerprints(rows, "body", ["unnamed", "id", "text"]), "fingerprints")
+    prints = prints.select(F.struct("unnamed", "id", "text").alias("row"), "bits")
+    first = near_duplicates(prints, "row").where("row = component_id").select("row")
+    whole = docs.select(_row(docs).alias("row"), F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+    return whole.join(first, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -64,12 +71,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     A document that the mixture takes by half or more in a pass is taken whole, and left out of the
     pass otherwise.  Documents without words have nothing to add and go.
     """
-    plan = plan_mixture(docs, "doc_id", "source", "text").where("taken > 0").dropDuplicates(["doc_id"])
+    rows = docs.select(_row(docs).alias("row"), "source", "text")
+    plan = plan_mixture(rows, "row", "source", "text").where("taken > 0").dropDuplicates(["row"])
     places = plan.select(
-        F.col("doc_id").alias("id"),
-        F.explode(F.slice("positions", F.lit(1), F.round(F.col("taken") / F.col("size")).cast("int"))).alias("position"),
+        "row", F.explode(F.slice("positions", F.lit(1), F.round(F.col("taken") / F.col("size")).cast("int"))).alias("position"),
     )
-    return docs.join(places, docs["doc_id"].eqNullSafe(places["id"])).orderBy("position", "id").select(*[docs[c] for c in docs.columns])
+    return docs.join(places, _row(docs) == places["row"]).orderBy(places["position"], places["row"]).select(*[docs[c] for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

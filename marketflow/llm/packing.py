@@ -1,8 +1,8 @@
 """Best-fit packing of documents into training sequences under conflicts.
 
 A sequence holds at most one document of a source and one of a cluster of duplicates, so no
-batch row repeats itself or leans on one source.  Documents are dealt by a hash of their key
-into groups of bounded size, and each group is packed on its own.
+batch row repeats itself or leans on one source.  Documents are dealt by a hash of their key and
+text into groups of bounded size, and each group is packed on its own.
 
 Duplicates include near copies.  Texts get marks from the least hashes of their shingles (MinHash);
 those that share a mark, directly or over others, are one cluster.  Of two texts with four fifths of
@@ -147,7 +147,7 @@ def pack_documents(docs: DataFrame, key: str, source: str, size: Column, cluster
     if isinstance(items.schema["cluster"].dataType, T.ArrayType):
         items = items.withColumns({"marks": F.col("cluster"), "cluster": F.get("cluster", F.lit(0))})
     groups = max(1, -(-docs.count() // GROUP))
-    items = items.withColumn("group", F.pmod(F.xxhash64("key", F.lit("group")), F.lit(groups)))
+    items = items.withColumn("group", F.pmod(F.xxhash64("key", "cluster", F.lit("group")), F.lit(groups)))
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["key", "cluster", "size"], ignore_index=True)

@@ -168,6 +168,26 @@ def test_documents_with_letters_stay_without_language_labels(spark):
     assert sorted(r["doc_id"] for r in corpus_pipeline.keep_languages(spark, docs, "").collect()) == [1, 4]
 
 
+def test_rows_that_repeat_an_id_are_judged_by_their_texts(spark):
+    words = [" ".join(random.Random(i).choices("abcdefgh", k=60)) for i in range(4)]
+    rows = [(7, words[0], "en", "s", 1), (7, words[1], "en", "s", 2), (7, words[1], "en", "s", 2), (8, words[0], "en", "t", 3)]
+    rows += [(None, words[1], "en", "s", 4), (None, words[2], "en", "s", 5), (None, words[2], "en", "s", 5), (None, words[3], None, None, 6)]
+    docs = spark.createDataFrame(rows, DOCS)
+    kept = corpus_pipeline.saved(corpus_pipeline.drop_near_copies(spark, docs, ""), "kept")
+    assert {tuple(row) for row in kept.collect()} == {rows[0], rows[1], rows[5], rows[7]} and kept.count() == 4
+    # Each goes into the mixture by its own source.
+    mixed = corpus_pipeline.mix_sources(spark, kept, "").collect()
+    assert {row.text for row in mixed} <= set(words) and {tuple(row) for row in mixed} <= {tuple(row) for row in kept.collect()}
+    assert len(mixed) > 4
+
+
+def test_repeated_ids_are_packed_in_several_groups(spark, monkeypatch):
+    monkeypatch.setattr("marketflow.llm.packing.GROUP", 50)
+    docs = spark.createDataFrame([(1, f"text {i}", str(i % 9)) for i in range(400)], "doc_id long, text string, source string")
+    packed = pack_documents(docs, "doc_id", "source", word_count("text"), text_cluster("text"), capacity=20).toPandas()
+    assert len(packed) == 400 and packed["words"].sum() == 800 and (packed["bin"] // (1 << 32)).nunique() == 8
+
+
 def test_pipeline_stages(spark, odd_dir):
     docs = table(spark, odd_dir, "documents").withColumn("score", F.lit("kept"))
     for name, stage in corpus_pipeline.STAGES:
@@ -176,7 +196,7 @@ def test_pipeline_stages(spark, odd_dir):
         if name != "packing":
             assert docs.columns == before.columns and docs.where("score <> 'kept'").isEmpty()
         if name == "near copies":
-            assert docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty()
+            assert docs.groupBy("doc_id", "text").count().where("count > 1").isEmpty()
     texts = before.select("doc_id", "source").distinct()
     assert docs.join(texts, "doc_id").dropna(subset=["bin"]).groupBy("bin", "source").count().where("count > 1").isEmpty()
     nothing = table(spark, odd_dir, "documents").limit(0)
