@@ -73,7 +73,8 @@ def split_hot_keys(
     stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min(number).alias("_lo"), F.max(number).alias("_hi")
     )
-    width = F.when(F.col("_n") > hot_rows, (F.col("_hi") - F.col("_lo") + 1) * hot_rows / F.col("_n"))
+    # In double precision: months of microseconds times millions of rows exceed a long.
+    width = F.when(F.col("_n") > hot_rows, (F.col("_hi") - F.col("_lo") + 1) * F.lit(float(hot_rows)) / F.col("_n"))
     stats = stats.select(*keys, "_lo", "_hi", width.alias("_w"))
     tagged = _null_safe_join(df.withColumn("_ord", number), stats, keys)
     offset = (F.col("_ord") - F.col("_lo")) if ascending else (F.col("_hi") - F.col("_ord"))

@@ -73,3 +73,10 @@ def test_open_runs_against_all_pairs(spark, hot_rows):
         others = sum(s2 <= e and e2 >= s for s2, e2 in spans.values()) - 1
         assert found[i] == (others, max(is_open(t) for t in range(s, min(e, 300) + 1)))
     assert timeline.concurrent_runs(df.limit(0)).count() == 0
+
+
+def test_polls_of_a_busy_asset_over_a_long_time(spark):
+    # Made-up prices over ten thousand years: as many microseconds times rows as a busy asset has in months.
+    rows = [("a", "s", "n", float(i + 1), 1.0, 1.0, 1, dt.datetime(1 + 100 * i, 1, 1), "ticker_poll" if i % 2 else "markets_api") for i in range(99)]
+    found = timeline.poll_deviation(spark.createDataFrame(rows, SNAPSHOT_SCHEMA), 50).collect()
+    assert sorted((r.current_price, r.snapshot_price) for r in found) == [(i + 1.0, float(i)) for i in range(1, 99, 2)]
