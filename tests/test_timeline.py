@@ -80,3 +80,10 @@ def test_polls_of_a_busy_asset_over_a_long_time(spark):
     rows = [("a", "s", "n", float(i + 1), 1.0, 1.0, 1, dt.datetime(1 + 100 * i, 1, 1), "ticker_poll" if i % 2 else "markets_api") for i in range(99)]
     found = timeline.poll_deviation(spark.createDataFrame(rows, SNAPSHOT_SCHEMA), 50).collect()
     assert sorted((r.current_price, r.snapshot_price) for r in found) == [(i + 1.0, float(i)) for i in range(1, 99, 2)]
+
+
+def test_sessions_of_a_busy_source_over_a_long_time(spark):
+    # Made-up polls in pairs a minute apart, over ten thousand years.
+    times = [dt.datetime(1 + 200 * i, 1, 1, 0, minute) for i in range(50) for minute in (0, 1)]
+    found = timeline.polling_sessions(spark.createDataFrame([("x", t) for t in times], "source string, ingestion_ts timestamp_ntz"), hot_rows=50).collect()
+    assert sorted((r.session_start, r.polls, r.longest_gap_s) for r in found) == [(t, 2, 60.0) for t in times[::2]]
