@@ -1,6 +1,9 @@
+import datetime as dt
+
 import pytest
 
 from marketflow.plans import history_jobs as hj
+from marketflow.schemas import SNAPSHOT_SCHEMA
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -62,6 +65,15 @@ def test_change_feed_with_split_hot_keys(spark, small_dir):
     _same(ops.change_feed(h, hot_rows=20), ops.change_feed(h))
 
 
+def test_change_feed_of_a_busy_asset_over_a_long_time(spark):
+    from marketflow.operators import history as ops
+
+    # Made-up snapshots over ten thousand years: as many microseconds times rows as a busy asset has in months.
+    rows = [("a", "s", "n", float(i), 1.0, 1.0, 1, dt.datetime(1 + 100 * i, 1, 1), "markets_api") for i in range(99)]
+    found = ops.change_feed(spark.createDataFrame(rows, SNAPSHOT_SCHEMA), hot_rows=50).collect()
+    assert sorted((r.current_price, r.prev_price) for r in found) == [(float(i), i - 1.0) for i in range(1, 99)]
+
+
 def test_symbol_versions_with_split_hot_keys(spark, small_dir):
     from marketflow.operators import history as ops
     from marketflow.sources import tables
