@@ -2,9 +2,10 @@
 
 Comparing all pairs of a large market is out of reach.  Instead each asset's returns of a period are
 reduced to bits: on which side of random planes they lie.  Series with a correlation of 0.9 agree in
-86 % of the bits, unrelated ones in half.  Assets that agree in a whole band of bits meet, and only
-they are compared exactly.  Bands grow longer with the number of assets, so that few unrelated ones
-meet, and their number grows so that at least 98 % of the pairs at the limit do.
+86 % of the bits, unrelated ones in half.  Assets that agree in a whole band of bits meet.  Bands grow
+longer with the number of assets, so that few unrelated ones meet, and their number grows so that at
+least 98 % of the pairs at the limit do.  Most of the unrelated ones that still meet differ in many of
+126 further bits; only the rest is compared exactly, with each asset's returns in one row.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Days of a period; one starts every half period, so assets with few common days still share one.
 PERIOD = 30
 MISSED = 0.02
+#: Further bits by which assets that meet are judged: two numbers of 63.
+SKETCH = 2, 63
 
 
 def band_shape(assets: int, least: float) -> tuple[int, int]:
@@ -37,15 +40,15 @@ def band_shape(assets: int, least: float) -> tuple[int, int]:
     return math.ceil(math.log(MISSED) / math.log(1 - agree)), bits
 
 
-def band_codes(returns: np.ndarray, bands: int, bits: int) -> np.ndarray:
+def band_codes(returns: np.ndarray, bands: int, bits: int, seed: int = 12) -> np.ndarray:
     """The bands' bits as numbers, for each row of centred returns (0 where there is none)."""
-    planes = np.random.default_rng(12).normal(size=(returns.shape[1], bands * bits))
+    planes = np.random.default_rng(seed).normal(size=(returns.shape[1], bands * bits))
     sides = (returns @ planes > 0).reshape(len(returns), bands, bits)
     return sides @ (1 << np.arange(bits, dtype=np.int64))
 
 
 def likely_pairs(returns: DataFrame, least: float) -> DataFrame:
-    """(coin_a, coin_b) of assets whose returns agree in a band of some period."""
+    """(coin_a, coin_b) of assets whose returns agree in a band of some period and in most other bits of it."""
     bands, bits = band_shape(returns.select("coin_id").distinct().count(), least)
     number = F.datediff(F.col(DAY), F.lit("1970-01-01").cast("date"))
     half = F.floor(number / (PERIOD // 2))
@@ -64,14 +67,20 @@ def likely_pairs(returns: DataFrame, least: float) -> DataFrame:
                 row[at] = ret - ret.mean()
             moves = np.abs(rows).max(1) > 1e-12
             found = band_codes(rows[moves], bands, bits)
+            sketch = np.repeat(band_codes(rows[moves], *SKETCH, seed=13), bands, axis=0)
             yield pd.DataFrame({
                 "coin_id": np.repeat(batch["coin_id"].to_numpy()[moves], bands), "period": np.repeat(batch["period"].to_numpy()[moves], bands),
                 "band": np.tile(np.arange(bands), len(found)), "code": found.ravel(),
+                "low": sketch[:, 0], "high": sketch[:, 1],
             })
 
-    met = materialize(series.mapInPandas(codes, "coin_id string, period bigint, band int, code bigint"), "bands")
-    one, two = met.withColumnRenamed("coin_id", "coin_a"), met.withColumnRenamed("coin_id", "coin_b")
-    return one.join(two, ["period", "band", "code"]).where("coin_a < coin_b").select("coin_a", "coin_b").distinct()
+    met = materialize(series.mapInPandas(codes, "coin_id string, period bigint, band int, code bigint, low bigint, high bigint"), "bands")
+    one, two = (met.withColumnsRenamed({c: f"{c}_{s}" for c in ("coin_id", "low", "high")}) for s in "ab")
+    differing = F.bit_count(F.col("low_a").bitwiseXOR(F.col("low_b"))) + F.bit_count(F.col("high_a").bitwiseXOR(F.col("high_b")))
+    # Twice as many as pairs at the limit differ in on average.
+    most = 2 * math.acos(least) / math.pi * math.prod(SKETCH)
+    near = one.join(two, ["period", "band", "code"]).where((F.col("coin_id_a") < F.col("coin_id_b")) & (differing <= most))
+    return near.select(F.col("coin_id_a").alias("coin_a"), F.col("coin_id_b").alias("coin_b")).distinct()
 
 
 def twin_assets(history: DataFrame, least: float = 0.9, least_days: int = 30) -> DataFrame:
@@ -82,8 +91,11 @@ def twin_assets(history: DataFrame, least: float = 0.9, least_days: int = 30) ->
     """
     returns = materialize(daily_log_returns(history), "returns")
     pairs = materialize(likely_pairs(returns, least), "likely_pairs")
-    side = lambda s: returns.select(F.col("coin_id").alias(f"coin_{s}"), DAY, F.col("ret").alias(f"ret_{s}"))
-    both = pairs.join(side("a"), "coin_a").join(side("b"), ["coin_b", DAY])
+    # One row per asset, as long as the calendar, so that no pair is shuffled day by day.
+    series = materialize(returns.groupBy("coin_id").agg(F.map_from_entries(F.collect_list(F.struct(DAY, "ret"))).alias("days")), "series")
+    side = lambda s: series.select(F.col("coin_id").alias(f"coin_{s}"), F.col("days").alias(f"days_{s}"))
+    common = F.transform(F.map_entries("days_a"), lambda x: F.struct(x["value"].alias("ret_a"), F.try_element_at("days_b", x["key"]).alias("ret_b")))
+    both = pairs.join(side("a"), "coin_a").join(side("b"), "coin_b").select("coin_a", "coin_b", F.inline(common)).where("ret_b IS NOT NULL")
     facts = both.groupBy("coin_a", "coin_b").agg(
         F.count(F.lit(1)).alias("common_days"), F.corr("ret_a", "ret_b").alias("correlation"),
         F.least(F.max("ret_a") - F.min("ret_a"), F.max("ret_b") - F.min("ret_b")).alias("spread"),

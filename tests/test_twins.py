@@ -4,7 +4,7 @@ import datetime as dt
 
 import numpy as np
 
-from marketflow.operators.twins import band_shape, twin_assets
+from marketflow.operators.twins import band_shape, likely_pairs, twin_assets
 
 
 def test_recall_against_all_pairs(spark):
@@ -34,3 +34,11 @@ def test_recall_against_all_pairs(spark):
 def test_bands_grow_with_the_market():
     (few, short), (many, long) = band_shape(100, 0.9), band_shape(1_000_000, 0.9)
     assert long > short and many > few and 1_000_000 / 2**long < 1
+
+
+def test_few_unrelated_assets_are_compared(spark):
+    # Made-up returns of assets that have nothing to do with each other.
+    assets, days = 500, 60
+    moves = np.random.default_rng(4).normal(size=(assets, days)) * 0.05
+    rows = [(f"a{i}", dt.date(2024, 1, 1) + dt.timedelta(day), float(x)) for i, series in enumerate(moves) for day, x in enumerate(series)]
+    assert likely_pairs(spark.createDataFrame(rows, "coin_id string, ingestion_date date, ret double"), 0.9).count() < 5 * assets
